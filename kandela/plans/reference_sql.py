@@ -1,0 +1,181 @@
+"""DuckDB SQL stating what the batch jobs return, used to test them.
+
+Each constant runs over the tables registered as views under their own names
+(``trades``, ``trade_archive``, ``candle_docs``...).  Times are epoch
+arithmetic on milliseconds, floors included, so no time zone setting plays a
+part; results are naive UTC timestamps.
+"""
+
+from __future__ import annotations
+
+
+def _pmod(a: str, m: int) -> str:
+    return f"((({a}) % {m}) + {m}) % {m}"
+
+
+def _ts(ms: str) -> str:
+    return f"make_timestamp(({ms}) * 1000)"
+
+
+def _candle_aggs(order: str = "time_ms, trade_id NULLS LAST") -> str:
+    return f"""
+       first(price ORDER BY {order}) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       last(price ORDER BY {order}) AS close,
+       sum(quantity) AS volume,
+       count(trade_id) AS trades,
+       {_ts("min(time_ms) - " + _pmod("min(time_ms)", 1000))} AS open_time,
+       {_ts("max(time_ms) - " + _pmod("max(time_ms)", 1000))} AS close_time,
+       first(trade_id ORDER BY {order}) AS first_trade_id"""
+
+
+def _fixed_candles(source: str, width: int, keys: str = "symbol") -> str:
+    key_sel = f"{keys}, " if keys else ""
+    key_grp = f"{keys}, " if keys else ""
+    start = f"time_ms - {_pmod('time_ms', width)}"
+    return f"""
+SELECT {key_sel}{_ts("s")} AS window_start, {_ts(f"s + {width}")} AS window_end,{_candle_aggs()}
+FROM (SELECT *, {start} AS s FROM {source} WHERE time_ms IS NOT NULL)
+GROUP BY {key_grp}s"""
+
+
+# One-minute candles per instrument over every trade.
+ONE_MINUTE_CANDLES_SQL = _fixed_candles("trades", 60_000)
+
+# Hourly candles per instrument.
+HOURLY_CANDLES_SQL = _fixed_candles("trades", 3_600_000)
+
+# One-minute candles with open and close by trade id alone.
+ID_ORDER_CANDLES_SQL = f"""
+SELECT symbol, {_ts("s")} AS window_start, {_ts("s + 60000")} AS window_end,
+       first(price ORDER BY trade_id NULLS LAST) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY trade_id NULLS LAST) AS close,
+       sum(quantity) AS volume, count(trade_id) AS trades,
+       {_ts("min(time_ms) - " + _pmod("min(time_ms)", 1000))} AS open_time,
+       {_ts("max(time_ms) - " + _pmod("max(time_ms)", 1000))} AS close_time,
+       min(trade_id) AS first_trade_id
+FROM (SELECT *, time_ms - {_pmod('time_ms', 60000)} AS s FROM trades WHERE time_ms IS NOT NULL)
+GROUP BY symbol, s"""
+
+# Daily candles on the Europe/Warsaw calendar.
+WARSAW_DAILY_CANDLES_SQL = f"""
+SELECT symbol,
+       timezone('UTC', timezone('Europe/Warsaw', CAST(day AS TIMESTAMP))) AS window_start,
+       timezone('UTC', timezone('Europe/Warsaw', CAST(day + 1 AS TIMESTAMP))) AS window_end,{_candle_aggs()},
+       day
+FROM (SELECT *, CAST(timezone('Europe/Warsaw', to_timestamp(time_ms / 1000.0)) AS DATE) AS day
+      FROM trades WHERE time_ms IS NOT NULL)
+GROUP BY symbol, day"""
+
+# The archive's trades under the normalised names.
+NORMALIZED_ARCHIVE_SQL = """
+SELECT id AS trade_id, price, quantity, base_quantity,
+       CAST(floor(epoch_us(trade_time) / 1000) AS BIGINT) AS time_ms,
+       is_buyer_maker, is_best_match
+FROM trade_archive"""
+
+# One-minute candles of the archive's single instrument.
+ARCHIVE_CANDLES_SQL = _fixed_candles(f"({NORMALIZED_ARCHIVE_SQL})", 60_000, keys="")
+
+# Trades with the first validation rule each breaks.
+TRADE_RULES_SQL = """
+SELECT *, CASE
+    WHEN trade_id IS NULL THEN 'null_id'
+    WHEN time_ms IS NULL THEN 'null_time'
+    WHEN price IS NULL THEN 'null_price'
+    WHEN NOT (isfinite(price) AND price > 0) THEN 'bad_price'
+    WHEN quantity IS NULL THEN 'null_quantity'
+    WHEN NOT (isfinite(quantity) AND quantity > 0) THEN 'bad_quantity'
+  END AS reason
+FROM trades"""
+
+# Each trade's time as timestamps and ISO text.
+TRADE_TIMES_SQL = f"""
+SELECT trade_id, symbol, time_ms,
+       {_ts("time_ms - " + _pmod("time_ms", 1000))} AS ts,
+       {_ts("time_ms")} AS ts_milli,
+       strftime({_ts("time_ms - " + _pmod("time_ms", 1000))}, '%Y-%m-%dT%H:%M:%S.000+0000') AS iso,
+       {_ts("time_ms - " + _pmod("time_ms", 1000))} AS back
+FROM trades"""
+
+# Every trade row published and read back: the instrument as key text.
+PUBLISHED_TRADES_SQL = """
+SELECT symbol AS key_text, trade_id, price, quantity, base_quantity, time_ms, is_buyer_maker, is_best_match
+FROM trades"""
+
+# ISO-8601 text to an instant, the store's accepted forms only.
+_ISO_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
+
+
+def _iso(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_ISO_RE}') THEN "
+        f"timezone('UTC', try_strptime(regexp_replace(regexp_replace({col}, 'Z$', '+00:00'), "
+        f"'([+-]\\d{{2}}):?(\\d{{2}})$', '\\1\\2'), "
+        f"['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z'])) END"
+    )
+
+
+# The candle store as one flat table.
+STORE_SCAN_SQL = f"""
+SELECT index_name, doc_id, batch_id, symbol,
+       timezone('UTC', "window"."start") AS window_start, timezone('UTC', "window"."end") AS window_end,
+       open, high, low, close, volume, trades,
+       {_iso("open_time")} AS open_ts, {_iso("close_time")} AS close_ts,
+       idx AS first_trade_id
+FROM candle_docs"""
+
+# Stored candles in the dashboard's default range passing its context filter.
+CANDLES_IN_RANGE_SQL = f"""
+SELECT * FROM ({STORE_SCAN_SQL})
+WHERE open_ts >= TIMESTAMP '2023-10-28 00:00:00' AND open_ts < TIMESTAMP '2023-10-31 00:00:00' AND trades >= 2"""
+
+# Stored candles per symbol and minute of open time, extreme rule.
+CHART_BUCKETS_SQL = f"""
+SELECT symbol, date_trunc('minute', open_ts) AS bucket, count(*) AS documents,
+       max(open) AS open, max(high) AS high, min(low) AS low, min(close) AS close
+FROM ({STORE_SCAN_SQL}) WHERE open_ts IS NOT NULL
+GROUP BY 1, 2"""
+
+# Stored candles per symbol and minute, ordered rule.
+CHART_BUCKETS_ORDERED_SQL = f"""
+SELECT symbol, date_trunc('minute', open_ts) AS bucket, count(*) AS documents,
+       first(open ORDER BY open_ts, open DESC NULLS LAST) AS open, max(high) AS high, min(low) AS low,
+       first(close ORDER BY close_ts DESC, close NULLS LAST) FILTER (WHERE close_ts IS NOT NULL) AS close
+FROM ({STORE_SCAN_SQL}) WHERE open_ts IS NOT NULL
+GROUP BY 1, 2"""
+
+# Daily Warsaw candles from stored candles, ordered rule, with direction.
+CHART_DAILY_SQL = f"""
+SELECT *, CASE WHEN open IS NULL OR close IS NULL THEN NULL WHEN open < close THEN 'up' ELSE 'down' END AS direction
+FROM (
+  SELECT symbol, day,
+         timezone('UTC', timezone('Europe/Warsaw', CAST(day AS TIMESTAMP))) AS bucket_start,
+         count(*) AS documents,
+         first(open ORDER BY open_ts, open DESC NULLS LAST) AS open, max(high) AS high, min(low) AS low,
+         first(close ORDER BY close_ts DESC, close NULLS LAST) FILTER (WHERE close_ts IS NOT NULL) AS close
+  FROM (SELECT *, CAST(timezone('Europe/Warsaw', timezone('UTC', open_ts)) AS DATE) AS day
+        FROM ({STORE_SCAN_SQL}) WHERE open_ts IS NOT NULL)
+  GROUP BY symbol, day)"""
+
+# Chart marks per minute bucket.
+CHART_SERIES_SQL = f"""
+SELECT symbol, bucket, low AS wick_low, high AS wick_high,
+       CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) END AS body_low,
+       CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN greatest(open, close) END AS body_high,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL WHEN open < close THEN 'up' ELSE 'down' END AS direction
+FROM ({CHART_BUCKETS_SQL})
+ORDER BY symbol, bucket"""
+
+# Minutes an index holds more than once.
+DUPLICATE_DOCS_SQL = """
+SELECT index_name, symbol, timezone('UTC', "window"."start") AS window_start,
+       count(*) AS documents, count(DISTINCT doc_id) AS doc_ids,
+       count(DISTINCT (index_name, doc_id, batch_id, symbol, "window", open, high, low, close, volume,
+                       trades, open_time, close_time, idx)) = 1 AS identical
+FROM candle_docs
+WHERE "window" IS NOT NULL AND "window"."start" IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) >= 2"""

@@ -46,6 +46,15 @@ class Topic:
             return
         self._records(records).write.mode("append").partitionBy("partition_id").parquet(self.path)
 
+    def write_batch_once(self, records: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch; on a folder topic a retry replaces the batch."""
+        if self.fmt == "kafka":
+            self.write_batch(records)
+            return
+        self._records(records).write.mode("overwrite").partitionBy("partition_id").parquet(
+            f"{self.path}/batch_id={batch_id}"
+        )
+
     def write_stream(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Publish a stream of records; progress is kept in ``checkpoint``."""
         if self.fmt == "kafka":
