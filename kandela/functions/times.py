@@ -29,6 +29,10 @@ _UNITS_MS = {
 
 # ISO-8601 instants the store accepts: date, 'T', time with an optional
 # fraction of up to six digits, then 'Z' or a numeric offset with or without a colon.
+# Spark's parser reads one to six fraction digits for SSSSSS, and either
+# offset spelling through the two optional offset sections.
+ISO_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX][XX]"
+
 ISO_INSTANT_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
 )
@@ -99,17 +103,10 @@ def parse_iso_instant(text: Column) -> Column:
     digits, then ``Z``, ``+hhmm``, ``-hhmm``, ``+hh:mm`` or ``-hh:mm``.
     Impossible dates and times, words, empty text and bare numbers give null.
     The offset in the text decides the instant; the session zone does not.
+    The pattern check and the parse each read the text once.
     """
-    ok = text.rlike(ISO_INSTANT_PATTERN)
-    base = F.substring(text, 1, 19)
-    frac = F.regexp_extract(text, r"^.{19}\.(\d{1,6})", 1)
-    off = F.regexp_extract(text, r"(Z|[+-]\d{2}:?\d{2})$", 1)
-    off_norm = F.when(off == "Z", F.lit("+00:00")).otherwise(
-        F.concat(F.substring(off, 1, 3), F.lit(":"), F.substring(off, -2, 2))
-    )
-    canon = F.concat(base, F.lit("."), F.rpad(frac, 6, "0"), off_norm)
-    parsed = F.try_to_timestamp(canon, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(ok, parsed)
+    parsed = F.try_to_timestamp(text, F.lit(ISO_PARSE_FORMAT))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
 
 
 def warsaw_day_bounds(ts: Column, tz: str = "Europe/Warsaw") -> tuple[Column, Column, Column]:

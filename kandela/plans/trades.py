@@ -77,16 +77,16 @@ def trade_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade's time as second and millisecond timestamps and ISO text."""
     t = read_trades(spark, tables_dir)
     ts = seconds_ts(F.col("time_ms"))
-    iso = iso_text(ts)
-    return t.select(
+    # The text is built once behind a generator and parsed from that column,
+    # instead of inlining its expression into every reference the parser makes.
+    texts = t.select(
         "trade_id",
         "symbol",
         "time_ms",
-        ts.alias("ts"),
-        millis_to_ts(F.col("time_ms")).alias("ts_milli"),
-        iso.alias("iso"),
-        parse_iso_instant(iso).alias("back"),
+        F.inline(F.array(F.struct(ts.alias("ts"), millis_to_ts(F.col("time_ms")).alias("ts_milli"),
+                                  iso_text(ts).alias("iso")))),
     )
+    return texts.select("*", parse_iso_instant(F.col("iso")).alias("back"))
 
 
 def earliest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,10 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line",
     valid = oks[0]
     for ok in oks[1:]:
         valid = valid & F.coalesce(ok, F.lit(False))
-    checked = staged.select(*[F.col(k) for k in keys], "line", valid.alias("_valid"), *values)
+    # Each line is parsed once into a struct behind a generator; a filter on
+    # its validity cannot then be pushed down by repeating the parse inline.
+    parsed = F.struct(valid.alias("_valid"), *values)
+    checked = staged.select(*[F.col(k) for k in keys], "line", F.inline(F.array(parsed)))
     trades = checked.where("_valid").select(*keys, *TRADE_COLUMNS)
     quarantine = checked.where(~F.col("_valid")).select(*keys, "line")
     return trades, quarantine

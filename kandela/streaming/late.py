@@ -33,18 +33,28 @@ def start_late_trades(trades: DataFrame, out_path: str, checkpoint: str, delay_s
                       trigger: dict | None = None) -> StreamingQuery:
     """Write each batch's late rows, with the watermark that dropped them."""
     ledger = f"{checkpoint}/ledger"
+    # Ledger values this process wrote or read; files are read only after a restart.
+    known: dict[int, int | None] = {}
+
+    def ledger_value(spark: SparkSession, batch_id: int):
+        if batch_id < 0:
+            return None
+        if batch_id not in known:
+            known[batch_id] = _ledger_value(spark, ledger, batch_id)
+        return known[batch_id]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sec_ms = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(1000))
         timed = batch.withColumn("_ms", sec_ms)
         batch_max = timed.agg(F.max("_ms").alias("m")).collect()[0]["m"]
-        prev = _ledger_value(spark, ledger, batch_id - 1)
+        prev = ledger_value(spark, batch_id - 1)
         running = max([v for v in (prev, batch_max) if v is not None], default=None)
         spark.createDataFrame([(running,)], "max_ms bigint").write.mode("overwrite").parquet(
             f"{ledger}/batch_id={batch_id}"
         )
-        seen = _ledger_value(spark, ledger, batch_id - 2)
+        known[batch_id] = running
+        seen = ledger_value(spark, batch_id - 2)
         cols = list(batch.columns)
         if seen is None:
             late = timed.where(F.lit(False))
