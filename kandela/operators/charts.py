@@ -35,7 +35,8 @@ def in_range(candles: DataFrame, start=None, end=None, predicate: Column | None
     if end is not None:
         cond = cond & (t < F.lit(end).cast("timestamp"))
     if predicate is not None:
-        cond = cond & F.coalesce(predicate, F.lit(False))
+        # A null predicate filters the row out; left bare so it reaches the scan.
+        cond = cond & predicate
     return candles.where(cond)
 
 
