@@ -81,13 +81,24 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def decode_trade_json(text: Column) -> dict[str, Column]:
+def parse_trade_json(text: Column) -> Column:
+    """The typed parse of a record's JSON text, as one struct column.
+
+    Build it once per record (see :func:`kandela.operators.messages.parsed_records`)
+    and pass the column to :func:`decode_trade_json`.
+    """
+    return F.from_json(text, _TYPED_SCHEMA).cast(_POSITIONAL_TYPE)
+
+
+def decode_trade_json(text: Column, typed: Column | None = None) -> dict[str, Column]:
     """Trade fields decoded from JSON text, as named columns.
 
-    Returns a dict of the seven trade columns.  A null, non-JSON or cut-off
-    text gives nulls in all of them.
+    ``typed`` is the result of :func:`parse_trade_json` over ``text``, when it
+    has already been computed.  Returns a dict of the seven trade columns.  A
+    null, non-JSON or cut-off text gives nulls in all of them.
     """
-    typed = F.from_json(text, _TYPED_SCHEMA).cast(_POSITIONAL_TYPE)
+    if typed is None:
+        typed = parse_trade_json(text)
     out: dict[str, Column] = {}
     for field, names in FIELD_NAMES.items():
         vals = [typed.getField(_POSITIONAL[n]) for n in names]

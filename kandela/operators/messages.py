@@ -19,6 +19,7 @@ from kandela.functions.json_codec import (
     encode_key,
     encode_trade_json,
     json_object_or_null,
+    parse_trade_json,
     utf8_text,
 )
 from kandela.schema import TRADE_COLUMNS
@@ -30,24 +31,38 @@ def encode(trades: DataFrame, key: Column | None = None, carry: tuple[str, ...]
     return trades.select(*[F.col(c) for c in carry], k.alias("key"), encode_trade_json().alias("value"))
 
 
-def decode(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Trade rows from records: ``carry`` columns, ``symbol`` (key text), trade fields."""
+def parsed_records(records: DataFrame, carry: tuple[str, ...] = (), keep_value: bool = False) -> DataFrame:
+    """Records with their text and JSON parse computed once per record.
+
+    The parse sits behind a generator, so later projections and filters read
+    the parsed struct instead of repeating the parse for every field.
+    """
     text = utf8_text(F.col("value"))
-    fields = decode_trade_json(text)
-    return records.select(
-        *[F.col(c) for c in carry],
-        utf8_text(F.col("key")).alias("symbol"),
-        *[fields[c] for c in TRADE_COLUMNS],
+    once = F.struct(
+        utf8_text(F.col("key")).alias("_key_text"),
+        text.alias("_text"),
+        parse_trade_json(text).alias("_json"),
     )
+    extra = [F.col("value").isNull().alias("_null_value")] if keep_value else []
+    return records.select(*[F.col(c) for c in carry], *extra, F.inline(F.array(once)))
+
+
+def _fields(df: DataFrame) -> dict[str, Column]:
+    return decode_trade_json(F.col("_text"), F.col("_json"))
 
 
-def failure_reason(value: Column) -> Column:
-    """Why a record carries no usable trade, or null when it does."""
-    text = utf8_text(value)
-    fields = decode_trade_json(text)
+def decode(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Trade rows from records: ``carry`` columns, ``symbol`` (key text), trade fields."""
+    p = parsed_records(records, carry)
+    fields = _fields(p)
+    return p.select(*[F.col(c) for c in carry], F.col("_key_text").alias("symbol"),
+                    *[fields[c] for c in TRADE_COLUMNS])
+
+
+def _reason(fields: dict[str, Column]) -> Column:
     return (
-        F.when(value.isNull(), "null_value")
-        .when(json_object_or_null(text).isNull(), "not_json")
+        F.when(F.col("_null_value"), "null_value")
+        .when(json_object_or_null(F.col("_text")).isNull(), "not_json")
         .when(fields["time_ms"].isNull() | fields["price"].isNull(), "no_trade")
     )
 
@@ -57,32 +72,28 @@ def with_decode_status(records: DataFrame, carry: tuple[str, ...] = ()) -> DataF
 
     One pass serves both the landed trades (null reason) and the quarantine.
     """
-    text = utf8_text(F.col("value"))
-    fields = decode_trade_json(text)
-    reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(json_object_or_null(text).isNull(), "not_json")
-        .when(fields["time_ms"].isNull() | fields["price"].isNull(), "no_trade")
-    )
-    return records.select(
+    p = parsed_records(records, carry, keep_value=True)
+    fields = _fields(p)
+    return p.select(
         *[F.col(c) for c in carry],
-        utf8_text(F.col("key")).alias("symbol"),
+        F.col("_key_text").alias("symbol"),
         *[fields[c] for c in TRADE_COLUMNS],
-        reason.alias("reason"),
-        text.alias("value_text"),
+        _reason(fields).alias("reason"),
+        F.col("_text").alias("value_text"),
     )
 
 
 def undecodable(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Records without a usable trade: ``carry`` columns, ``reason``, ``value_text``."""
     return (
-        records.select(*[F.col(c) for c in carry], failure_reason(F.col("value")).alias("reason"),
-                       utf8_text(F.col("value")).alias("value_text"))
+        with_decode_status(records, carry)
+        .select(*[F.col(c) for c in carry], "reason", "value_text")
         .where(F.col("reason").isNotNull())
     )
 
 
 def records_as_trades(records: DataFrame) -> DataFrame:
     """Read-back view of published records: ``key_text`` and the decoded fields."""
-    fields = decode_trade_json(utf8_text(F.col("value")))
-    return records.select(utf8_text(F.col("key")).alias("key_text"), *[fields[c] for c in TRADE_COLUMNS])
+    p = parsed_records(records)
+    fields = _fields(p)
+    return p.select(F.col("_key_text").alias("key_text"), *[fields[c] for c in TRADE_COLUMNS])
