@@ -53,21 +53,23 @@ _POSITIONAL_TYPE = "struct<" + ",".join(f"f{i}:{t}" for i, (_, t) in enumerate(_
 _TIME_TEXT_SCHEMA = _ddl([("TIME", "string")])
 
 
-def utf8_text(b: Column) -> Column:
-    """Bytes read as UTF-8 text, invalid sequences replaced by U+FFFD."""
-    return F.make_valid_utf8(b.cast("string"))
+def utf8_text(b: Column, charset: str = "UTF-8") -> Column:
+    """Bytes read as text; for UTF-8, invalid sequences become U+FFFD."""
+    if charset.upper().replace("-", "") == "UTF8":
+        return F.make_valid_utf8(b.cast("string"))
+    return F.decode(b, charset)
 
 
-def encode_key(symbol: Column) -> Column:
-    """Record key: the UTF-8 bytes of the instrument name."""
-    return F.encode(symbol, "UTF-8")
+def encode_key(symbol: Column, charset: str = "UTF-8") -> Column:
+    """Record key: the bytes of the instrument name."""
+    return F.encode(symbol, charset)
 
 
-def encode_trade_json(df_cols: dict[str, Column] | None = None) -> Column:
-    """Record value: UTF-8 JSON of the seven trade fields, nulls left out."""
+def encode_trade_json(df_cols: dict[str, Column] | None = None, charset: str = "UTF-8") -> Column:
+    """Record value: JSON of the seven trade fields in ``charset``, nulls left out."""
     cols = df_cols or {c: F.col(c) for c in TRADE_COLUMNS}
     packed = F.struct(*[cols[c].alias(c) for c in TRADE_COLUMNS])
-    return F.encode(F.to_json(packed), "UTF-8")
+    return F.encode(F.to_json(packed), charset)
 
 
 def json_object_or_null(text: Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kandela.functions.times import day_bounds_from_day_num, local_day_num, minute_of
+from kandela.functions.times import day_bounds_from_day_num, local_day_num
 
 
 def in_range(candles: DataFrame, start=None, end=None, predicate: Column | None = None,
@@ -61,12 +61,43 @@ def _open_close(rule: str) -> list[Column]:
 
 def minute_buckets(candles: DataFrame, rule: str = "extreme") -> DataFrame:
     """One row per symbol and minute of ``open_ts``: documents, open, high, low, close."""
+    return calendar_buckets(candles, "minute", rule=rule)
+
+
+def bucket_start(ts: Column, unit: str, tz: str = "Europe/Warsaw") -> Column:
+    """Start instant of the calendar bucket holding ``ts``.
+
+    Minutes and hours are cut in UTC, which matches the local clock of any
+    zone whose offset is a whole number of hours and keeps a repeated autumn
+    hour apart.  Days, weeks (from Monday) and months follow the local
+    calendar of ``tz``.
+    """
+    micros = F.unix_micros(ts)
+    if unit in ("minute", "hour"):
+        width = 60_000_000 if unit == "minute" else 3_600_000_000
+        return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+    if unit not in ("day", "week", "month", "year"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    date = F.date_from_unix_date(local_day_num(ts, tz).cast("int"))
+    if unit != "day":
+        date = F.trunc(date, unit)
+    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(date).cast("long") * F.lit(86_400_000_000)), tz)
+
+
+def calendar_buckets(candles: DataFrame, unit: str = "minute", tz: str = "Europe/Warsaw",
+                     rule: str = "extreme", min_count: int = 1) -> DataFrame:
+    """Stored candles per symbol and calendar bucket of ``open_ts``.
+
+    Buckets holding fewer than ``min_count`` documents are left out.
+    """
     oc = _open_close(rule)
     agg = (
         candles.where(F.col("open_ts").isNotNull())
-        .groupBy("symbol", minute_of(F.col("open_ts")).alias("bucket"))
+        .groupBy("symbol", bucket_start(F.col("open_ts"), unit, tz).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("documents"), *oc, F.max("high").alias("high"), F.min("low").alias("low"))
     )
+    if min_count > 1:
+        agg = agg.where(F.col("documents") >= min_count)
     return agg.select("symbol", "bucket", "documents", "open", "high", "low", "close")
 
 

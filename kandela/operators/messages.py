@@ -25,21 +25,28 @@ from kandela.functions.json_codec import (
 from kandela.schema import TRADE_COLUMNS
 
 
-def encode(trades: DataFrame, key: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Records ``key``, ``value`` (binary) for each trade, plus ``carry`` columns."""
-    k = encode_key(F.col("symbol")) if key is None else key
-    return trades.select(*[F.col(c) for c in carry], k.alias("key"), encode_trade_json().alias("value"))
+def encode(trades: DataFrame, key: Column | None = None, carry: tuple[str, ...] = (),
+           charset: str = "UTF-8") -> DataFrame:
+    """Records ``key``, ``value`` (binary) for each trade, plus ``carry`` columns.
+
+    The key defaults to the instrument name, which spreads instruments over
+    the topic's partitions; pass ``key=F.lit("key")`` for a constant key.
+    """
+    k = encode_key(F.col("symbol") if key is None else key, charset)
+    return trades.select(*[F.col(c) for c in carry], k.alias("key"),
+                         encode_trade_json(charset=charset).alias("value"))
 
 
-def parsed_records(records: DataFrame, carry: tuple[str, ...] = (), keep_value: bool = False) -> DataFrame:
+def parsed_records(records: DataFrame, carry: tuple[str, ...] = (), keep_value: bool = False,
+                   charset: str = "UTF-8") -> DataFrame:
     """Records with their text and JSON parse computed once per record.
 
     The parse sits behind a generator, so later projections and filters read
     the parsed struct instead of repeating the parse for every field.
     """
-    text = utf8_text(F.col("value"))
+    text = utf8_text(F.col("value"), charset)
     once = F.struct(
-        utf8_text(F.col("key")).alias("_key_text"),
+        utf8_text(F.col("key"), charset).alias("_key_text"),
         text.alias("_text"),
         parse_trade_json(text).alias("_json"),
     )
@@ -51,9 +58,9 @@ def _fields(df: DataFrame) -> dict[str, Column]:
     return decode_trade_json(F.col("_text"), F.col("_json"))
 
 
-def decode(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def decode(records: DataFrame, carry: tuple[str, ...] = (), charset: str = "UTF-8") -> DataFrame:
     """Trade rows from records: ``carry`` columns, ``symbol`` (key text), trade fields."""
-    p = parsed_records(records, carry)
+    p = parsed_records(records, carry, charset=charset)
     fields = _fields(p)
     return p.select(*[F.col(c) for c in carry], F.col("_key_text").alias("symbol"),
                     *[fields[c] for c in TRADE_COLUMNS])

@@ -14,3 +14,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_trades(trades: DataFrame, path: str, by_date: bool = True) -> str:
+    """Write a trades table, replacing it, optionally partitioned by UTC trade date.
+
+    With ``by_date`` a ``trade_date`` column (UTC date of ``time_ms``, null for
+    rows without a time) becomes the folder layout, so time-range reads prune
+    whole folders before opening a file.
+    """
+    from pyspark.sql import functions as F
+
+    from kandela.functions.times import MS_PER_DAY, floor_to_ms
+
+    if not by_date:
+        return write_table(trades, path)
+    day = F.date_from_unix_date((floor_to_ms(F.col("time_ms"), MS_PER_DAY) / MS_PER_DAY).cast("int"))
+    return write_table(trades.withColumn("trade_date", day), path, partition_by=["trade_date"])

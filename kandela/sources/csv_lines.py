@@ -85,6 +85,27 @@ def symbol_from_file_name(file_name: Column) -> Column:
     return F.substring_index(file_name, "-trades", 1)
 
 
+def read_trade_csv_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read trade CSV files by position with the seven-column schema.
+
+    No header.  ``multiline`` stays off by default: with it on, Spark reads
+    each file in a single task.  Malformed lines are kept as rows of nulls
+    (permissive mode); use :func:`parse_trade_lines` on line tables for a
+    quarantine with reasons.
+    """
+    from kandela.schema import TRADE_SCHEMA
+
+    return (
+        spark.read.schema(TRADE_SCHEMA)
+        .option("header", "false")
+        .option("multiLine", str(multiline).lower())
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+    )
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of raw CSV files with their file name.
 

@@ -61,12 +61,18 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_final_candles(trades: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Append each candle once, when the watermark closes its window."""
+                        trigger: dict | None = None, fmt: str = "parquet",
+                        options: dict[str, str] | None = None) -> StreamingQuery:
+    """Append each candle once, when the watermark closes its window.
+
+    ``fmt`` and ``options`` name the sink: Parquet files by default, or a
+    document-store connector with ``out_path`` as its index.
+    """
     candles = stream_candles(trades)
     writer = (
         candles.writeStream.outputMode("append")
-        .format("parquet")
+        .format(fmt)
+        .options(**(options or {}))
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
     )

@@ -112,3 +112,37 @@ def test_invalid_doc_rules(spark):
     ]
     out = [r.reasons for r in invalid_docs(_docs(spark, rows)).collect()]
     assert sorted(out) == sorted([["bad_open_time", "bad_range"], ["null_value", "bad_times"]])
+
+
+def test_calendar_buckets_units_and_min_count(spark):
+    from kandela.operators.charts import calendar_buckets
+
+    s = dt.timedelta(seconds=1)
+    rows = [
+        _doc(1.0, 2.0, 0.5, 1.5, M0 + 10 * s, M0 + 20 * s),
+        _doc(1.2, 2.5, 0.4, 1.1, M0 + 70 * s, M0 + 80 * s, start=M0 + dt.timedelta(minutes=1)),
+    ]
+    docs = _docs(spark, rows)
+    assert calendar_buckets(docs, "minute").count() == 2
+    hour = calendar_buckets(docs, "hour").collect()
+    assert len(hour) == 1 and hour[0].documents == 2 and hour[0].high == 2.5
+    assert calendar_buckets(docs, "minute", min_count=2).count() == 0
+    month = calendar_buckets(docs, "month", tz="Europe/Warsaw").collect()[0]
+    assert month.bucket == dt.datetime(2023, 4, 30, 22, 0)
+
+
+def test_csv_file_reader_and_dated_sink(spark, tmp_path):
+    from kandela.sinks.tables import write_trades
+    from kandela.sources.csv_lines import read_trade_csv_files
+
+    f = tmp_path / "AADUSDQ-trades-2023-10.csv"
+    f.write_text("1,100.0,1.0,100.0,1682899200100,True,True\n2, 101.5 ,2,,1682985600000,false,true\n")
+    df = read_trade_csv_files(spark, str(f))
+    rows = sorted(df.collect())
+    assert rows[1].price == 101.5 and rows[1].base_quantity is None
+    out = str(tmp_path / "trades")
+    write_trades(df, out)
+    back = spark.read.parquet(out)
+    assert sorted(r.trade_date for r in back.collect()) == [dt.date(2023, 5, 1), dt.date(2023, 5, 2)]
+    plan = back.where("trade_date = DATE'2023-05-02'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "trade_date" in plan
