@@ -48,8 +48,12 @@ CANDLE_COLUMNS = [
 ]
 
 
-def _whole_seconds(ms_col: str) -> Column:
-    return millis_to_ts(floor_to_ms(F.col(ms_col), MS_PER_SECOND))
+def _trade_time(ms_col: str, precision: str) -> Column:
+    if precision == "second":
+        return millis_to_ts(floor_to_ms(F.col(ms_col), MS_PER_SECOND))
+    if precision == "milli":
+        return millis_to_ts(F.col(ms_col))
+    raise ValueError(f"precision must be 'second' or 'milli', got {precision!r}")
 
 
 def _order_key(time_ms: Column, trade_id: Column) -> Column:
@@ -96,8 +100,12 @@ def candle_aggregates(order: str = "time") -> list[Column]:
 
 
 def finish_candles(df: DataFrame, keys: Sequence[str], start: Column, end: Column,
-                   extra: Sequence[Column] = ()) -> DataFrame:
-    """Project aggregated buffers to the candle columns."""
+                   extra: Sequence[Column] = (), precision: str = "second") -> DataFrame:
+    """Project aggregated buffers to the candle columns.
+
+    ``precision`` is that of ``open_time`` / ``close_time``: whole seconds by
+    default, or ``"milli"``.
+    """
     return df.select(
         *[F.col(k) for k in keys],
         start.alias("window_start"),
@@ -108,15 +116,15 @@ def finish_candles(df: DataFrame, keys: Sequence[str], start: Column, end: Colum
         "close",
         "volume",
         "trades",
-        _whole_seconds("first_ms").alias("open_time"),
-        _whole_seconds("last_ms").alias("close_time"),
+        _trade_time("first_ms", precision).alias("open_time"),
+        _trade_time("last_ms", precision).alias("close_time"),
         "first_trade_id",
         *extra,
     )
 
 
 def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = ("symbol",),
-            order: str = "time") -> DataFrame:
+            order: str = "time", precision: str = "second") -> DataFrame:
     """Candles over fixed, epoch-aligned buckets (``"1 minute"``, ``"1 hour"``...).
 
     Rows with a null ``time_ms`` join no candle; every other time counts.
@@ -131,7 +139,7 @@ def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = (
     )
     start = millis_to_ts(F.col("_start_ms"))
     end = millis_to_ts(F.col("_start_ms") + F.lit(width))
-    return finish_candles(agg, keys, start, end)
+    return finish_candles(agg, keys, start, end, precision=precision)
 
 
 def calendar_day_candles(trades: DataFrame, tz: str = "Europe/Warsaw",

@@ -146,3 +146,15 @@ def series(buckets: DataFrame) -> DataFrame:
         F.when(both, F.greatest("open", "close")).alias("body_high"),
         direction(F.col("open"), F.col("close")).alias("direction"),
     ).orderBy("symbol", "bucket")
+
+
+def chart_data(candles: DataFrame, start=None, end=None, predicate: Column | None = None,
+               unit: str = "minute", tz: str = "Europe/Warsaw", rule: str = "extreme",
+               min_count: int = 1) -> DataFrame:
+    """The whole chart query: range and context filter, calendar buckets, marks.
+
+    ``candles`` is a flat store scan (``open_ts`` parsed).  Returns the wick,
+    body and colour per symbol and bucket, in time order.
+    """
+    chosen = in_range(candles, start, end, predicate)
+    return series(calendar_buckets(chosen, unit, tz, rule, min_count))

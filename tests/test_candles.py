@@ -115,3 +115,9 @@ def test_candle_prices_within_range(spark):
     df = trades(spark, BOUNDARY_ROWS)
     for c in candles(df, "1 minute").collect():
         assert c.low <= c.open <= c.high and c.low <= c.close <= c.high
+
+
+def test_millisecond_trade_times_on_request(spark):
+    rows = [(1, "X", 5.0, 1.0, T0 + 1234), (2, "X", 6.0, 1.0, T0 + 5678)]
+    c = candles(trades(spark, rows), "1 minute", precision="milli").collect()[0]
+    assert c.open_time == utc(2023, 5, 1, 0, 0, 1, 234000) and c.close_time == utc(2023, 5, 1, 0, 0, 5, 678000)

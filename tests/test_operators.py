@@ -146,3 +146,16 @@ def test_csv_file_reader_and_dated_sink(spark, tmp_path):
     assert sorted(r.trade_date for r in back.collect()) == [dt.date(2023, 5, 1), dt.date(2023, 5, 2)]
     plan = back.where("trade_date = DATE'2023-05-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "trade_date" in plan
+
+
+def test_chart_data_filters_then_buckets(spark):
+    from kandela.operators.charts import chart_data
+
+    s = dt.timedelta(seconds=1)
+    rows = [
+        _doc(1.0, 2.0, 0.5, 1.5, M0 + 10 * s, M0 + 20 * s, trades=3),
+        _doc(1.2, 2.5, 0.4, 1.1, M0 + 70 * s, M0 + 80 * s, start=M0 + dt.timedelta(minutes=1), trades=1),
+    ]
+    out = chart_data(_docs(spark, rows), start=M0, end=M0 + dt.timedelta(hours=1),
+                     predicate=F.col("trades") >= 2).collect()
+    assert [(r.bucket, r.direction, r.body_low, r.body_high) for r in out] == [(M0, "up", 1.0, 1.5)]
