@@ -179,3 +179,15 @@ FROM candle_docs
 WHERE "window" IS NOT NULL AND "window"."start" IS NOT NULL
 GROUP BY 1, 2, 3
 HAVING count(*) >= 2"""
+
+# Feed health per instrument and UTC trade date.
+FEED_QUALITY_SQL = f"""
+SELECT symbol,
+       CAST(make_timestamp((time_ms - {_pmod('time_ms', 86400000)}) * 1000) AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+       count(trade_id) - count(DISTINCT trade_id) AS repeated,
+       count(*) FILTER (WHERE 1698019200000 + batch_no * 3600000 - time_ms > 3600000) AS delayed,
+       max(1698019200000 + batch_no * 3600000 - time_ms) / 3600000.0 AS max_delay_hours
+FROM ({TRADE_RULES_SQL})
+GROUP BY 1, 2"""

@@ -9,6 +9,7 @@ from kandela.functions.times import iso_text, millis_to_ts, parse_iso_instant, s
 from kandela.operators.candles import candles
 from kandela.operators.dedup import dedup_first_delivery
 from kandela.operators.ranking import earliest
+from kandela.operators.quality import feed_quality_daily
 from kandela.operators.validate import with_reason
 from kandela.schema import TRADES_TABLE_COLUMNS
 from kandela.sinks.tables import write_table
@@ -93,3 +94,8 @@ def earliest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest 500,000 trades in (time, id) order, with their rank."""
     return earliest(read_trades(spark, tables_dir), PUBLISH_CAP)
 
+
+
+def trade_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument and UTC trade date: rows, quarantined, repeated, delayed rows."""
+    return feed_quality_daily(read_trades(spark, tables_dir))

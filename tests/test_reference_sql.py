@@ -28,6 +28,7 @@ CASES = [
     ("chart_rollup_daily", S.chart_rollup_daily, R.CHART_DAILY_SQL),
     ("chart_series", S.chart_series, R.CHART_SERIES_SQL),
     ("duplicate_candle_docs", S.duplicate_candle_docs, R.DUPLICATE_DOCS_SQL),
+    ("trade_feed_quality", T.trade_feed_quality, R.FEED_QUALITY_SQL),
 ]
 
 
