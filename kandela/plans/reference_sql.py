@@ -191,3 +191,38 @@ SELECT symbol,
        max(1698019200000 + batch_no * 3600000 - time_ms) / 3600000.0 AS max_delay_hours
 FROM ({TRADE_RULES_SQL})
 GROUP BY 1, 2"""
+
+# Fresh one-minute candles merged into the upsert index ohlc-live-v37.
+UPSERT_STORE_SQL = f"""
+WITH fresh AS ({ONE_MINUTE_CANDLES_SQL}),
+existing AS (
+  SELECT symbol, timezone('UTC', "window"."start") AS window_start, timezone('UTC', "window"."end") AS window_end,
+         open, high, low, close, volume, trades, open_time, close_time, idx AS first_trade_id
+  FROM candle_docs
+  WHERE index_name = 'ohlc-live-v37' AND "window" IS NOT NULL AND "window"."start" IS NOT NULL)
+SELECT symbol, window_start, window_end, open, high, low, close, volume, trades,
+       strftime(open_time, '%Y-%m-%dT%H:%M:%S.000+0000') AS open_time,
+       strftime(close_time, '%Y-%m-%dT%H:%M:%S.000+0000') AS close_time,
+       first_trade_id, 'trades' AS source
+FROM fresh
+UNION ALL
+SELECT e.*, 'store' AS source FROM existing e
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = e.symbol AND f.window_start = e.window_start)"""
+
+# Stored documents breaking candle rules, with every rule broken, in order.
+INVALID_DOCS_SQL = f"""
+SELECT index_name, doc_id, batch_id, symbol, window_start, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN window_start IS NULL OR window_end IS NULL THEN 'no_window' END,
+      CASE WHEN open_ts IS NULL THEN 'bad_open_time' END,
+      CASE WHEN close_ts IS NULL THEN 'bad_close_time' END,
+      CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+           THEN 'null_value' END,
+      CASE WHEN open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                AND NOT (low <= open AND open <= high AND low <= close AND close <= high) THEN 'bad_range' END,
+      CASE WHEN coalesce(open_ts > close_ts, false)
+                OR coalesce(open_ts < window_start, false) OR coalesce(open_ts >= window_end, false)
+                OR coalesce(close_ts < window_start, false) OR coalesce(close_ts >= window_end, false)
+           THEN 'bad_times' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({STORE_SCAN_SQL}))
+WHERE len(reasons) > 0"""

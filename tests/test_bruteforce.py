@@ -207,3 +207,86 @@ def test_backfill_rerun_leaves_same_documents(spark, data_root, folder):
     second = sorted(tuple(r) for r in store.read(spark, "idx").collect())
     assert first == second
     assert len(second) == C.candles_1m(spark, tables).count()
+
+
+def _duck_candles(frame, keys="symbol"):
+    import duckdb
+
+    from kandela.plans.reference_sql import _fixed_candles
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("parsed", frame)
+    return con.execute(_fixed_candles("parsed", 60_000, keys=keys)).df()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_candles_match_python_parse(spark, data_root, folder):
+    import pandas as pd
+
+    from tests.compare import assert_same_rows
+
+    recs = []
+    for r in _table(data_root, folder, "trade_csv"):
+        res = parse_line(r["line"])
+        if res and res[0]:
+            f = res[1]
+            recs.append({"symbol": r["file_name"].split("-trades")[0], "trade_id": f[0], "price": f[1],
+                         "quantity": f[2], "time_ms": f[4]})
+    frame = pd.DataFrame(recs).astype({"trade_id": "Int64", "time_ms": "Int64", "price": "float64",
+                                       "quantity": "float64"})
+    want = _duck_candles(frame)
+    got = T.csv_candles_1m(spark, os.path.join(data_root, folder)).toPandas()
+    assert_same_rows(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topic_candles_match_python_decode(spark, data_root, folder):
+    import pandas as pd
+
+    from tests.compare import assert_same_rows
+
+    recs = []
+    for r in _table(data_root, folder, "trade_messages"):
+        fields, _ = decode_value(r["value"])
+        recs.append({"symbol": r["key"].decode("utf-8", errors="replace"), "trade_id": fields["trade_id"],
+                     "price": fields["price"], "quantity": fields["quantity"], "time_ms": fields["time_ms"]})
+    frame = pd.DataFrame(recs).astype({"trade_id": "Int64", "time_ms": "Int64", "price": "float64",
+                                       "quantity": "float64"})
+    want = _duck_candles(frame)
+    got = M.topic_candles_1m(spark, os.path.join(data_root, folder)).toPandas()
+    assert_same_rows(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encoded_values_parse_back_to_the_row(spark, data_root, folder):
+    fields = ["trade_id", "price", "quantity", "base_quantity", "time_ms", "is_buyer_maker", "is_best_match"]
+    rows = _table(data_root, folder, "trades")
+    want = sorted(
+        (r["symbol"], tuple((f, r[f]) for f in fields if r[f] is not None and not (isinstance(r[f], float) and math.isnan(r[f]))))
+        for r in rows
+    )
+    got = []
+    for r in M.encode_messages(spark, os.path.join(data_root, folder)).collect():
+        obj = json.loads(bytes(r.value).decode("utf-8"))
+        assert set(obj) <= set(fields)
+        got.append((bytes(r.key).decode("utf-8"), tuple((f, obj[f]) for f in fields if f in obj)))
+    assert sorted(got) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_compaction_keeps_the_latest_revision(spark, data_root, folder):
+    from kandela.plans import store as S
+
+    tables = os.path.join(data_root, folder)
+    scan = S.candle_store_scan(spark, tables).where("window_start IS NOT NULL").collect()
+    best = {}
+    for r in scan:
+        k = (r.index_name, r.symbol, r.window_start)
+        rank = (r.batch_id is not None, r.batch_id or 0, r.trades is not None, r.trades or 0)
+        best[k] = max(best.get(k, rank), rank)
+    got = S.compact_candle_revisions(spark, tables).collect()
+    assert len(got) == len(best)
+    for r in got:
+        k = (r.index_name, r.symbol, r.window_start)
+        assert (r.batch_id is not None, r.batch_id or 0, r.trades is not None, r.trades or 0) == best[k]

@@ -29,6 +29,7 @@ CASES = [
     ("chart_series", S.chart_series, R.CHART_SERIES_SQL),
     ("duplicate_candle_docs", S.duplicate_candle_docs, R.DUPLICATE_DOCS_SQL),
     ("trade_feed_quality", T.trade_feed_quality, R.FEED_QUALITY_SQL),
+    ("invalid_candle_docs", S.invalid_candle_docs, R.INVALID_DOCS_SQL),
 ]
 
 
@@ -118,3 +119,13 @@ def _member(v, options):
         if not null(o) and not null(v) and o == v:
             return True
     return False
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_merge_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = C.upsert_store_candles(spark, tables).toPandas()
+    want = duck(tables, R.UPSERT_STORE_SQL)
+    cols = [c for c in got.columns if c not in ("open", "close")]
+    assert_same_rows(got, want, cols)
