@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from kandela.schema import TRADE_COLUMNS
 
-# Base-10 whole numbers, optionally signed.
-_INT_RE = r"^[+-]?[0-9]+$"
-# Decimal numbers with an optional exponent (no NaN, infinity or type suffix).
-_DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters of a decimal number with an optional exponent.  With only these,
+# a cast accepts exactly sign, digits, point and exponent: no NaN, infinity,
+# hexadecimal or type suffix.
+_DEC_CHARS = "0123456789+-.eE"
 
 
 def _strip_cr(line: Column) -> Column:
@@ -45,14 +45,15 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line",
     staged = base.select("*", F.size(parts).alias("_n"), *fields)
 
     def as_long(i: int) -> tuple[Column, Column]:
+        # An ANSI cast takes an optional sign and base-10 digits within 64 bits.
         s = F.col(f"_f{i}")
-        v = F.when(s.rlike(_INT_RE), s.try_cast("bigint"))
+        v = s.try_cast("bigint")
         ok = (s == "") | v.isNotNull()
         return F.when(s != "", v), ok
 
     def as_double(i: int) -> tuple[Column, Column]:
         s = F.col(f"_f{i}")
-        d = F.when(s.rlike(_DEC_RE), s.try_cast("double"))
+        d = F.when(F.translate(s, _DEC_CHARS, "") == "", s.try_cast("double"))
         finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
         ok = (s == "") | finite
         return F.when((s != "") & finite, d), ok
