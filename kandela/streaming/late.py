@@ -5,7 +5,7 @@ query applies the same rule on its own and writes the rows it drops.  A small
 ledger in the checkpoint folder keeps, per batch, the greatest event time seen
 so far; batch ``k`` treats rows at or before the ledger value of batch
 ``k - 2`` minus the delay as late, which is the watermark the candle streams
-use for late rows.  Only one number per batch reaches the driver.
+use for late rows.  Only one number per batch reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -212,7 +212,7 @@ def test_backfill_rerun_leaves_same_documents(spark, data_root, folder):
 def _duck_candles(frame, keys="symbol"):
     import duckdb
 
-    from kandela.plans.reference_sql import _fixed_candles
+    from kandela.plans.expected_sql import _fixed_candles
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -6,7 +6,7 @@ import pytest
 
 from kandela.plans import candles as C
 from kandela.plans import messages as M
-from kandela.plans import reference_sql as R
+from kandela.plans import expected_sql as R
 from kandela.plans import store as S
 from kandela.plans import trades as T
 from tests.compare import assert_same_rows, duck
