@@ -10,7 +10,7 @@ use for late rows.  Only one number per batch reaches the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -47,25 +47,30 @@ def start_late_trades(trades: DataFrame, out_path: str, checkpoint: str, delay_s
         spark = batch.sparkSession
         sec_ms = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(1000))
         timed = batch.withColumn("_ms", sec_ms)
-        batch_max = timed.agg(F.max("_ms").alias("m")).collect()[0]["m"]
+        cols = list(batch.columns)
+        seen = ledger_value(spark, batch_id - 2)
+        out = f"{out_path}/batch_id={batch_id}"
+        if seen is None:
+            batch_max = timed.agg(F.max("_ms").alias("m")).collect()[0]["m"]
+            timed.where(F.lit(False)).select(*cols, F.lit(None).cast("timestamp").alias("watermark")) \
+                .write.mode("overwrite").parquet(out)
+        else:
+            # The batch's greatest time is observed while the late rows are written.
+            mark_ms = seen - delay_seconds * 1000
+            seen_max = Observation(f"late-{batch_id}")
+            late = timed.observe(seen_max, F.max("_ms").alias("m")).where(
+                F.col("_ms").isNotNull() & (F.col("_ms") <= F.lit(mark_ms))
+            )
+            late.select(*cols, F.timestamp_millis(F.lit(mark_ms)).alias("watermark")).write.mode(
+                "overwrite"
+            ).parquet(out)
+            batch_max = seen_max.get["m"]
         prev = ledger_value(spark, batch_id - 1)
         running = max([v for v in (prev, batch_max) if v is not None], default=None)
         spark.createDataFrame([(running,)], "max_ms bigint").write.mode("overwrite").parquet(
             f"{ledger}/batch_id={batch_id}"
         )
         known[batch_id] = running
-        seen = ledger_value(spark, batch_id - 2)
-        cols = list(batch.columns)
-        if seen is None:
-            late = timed.where(F.lit(False))
-            mark = F.lit(None).cast("timestamp")
-        else:
-            mark_ms = seen - delay_seconds * 1000
-            mark = F.timestamp_millis(F.lit(mark_ms))
-            late = timed.where(F.col("_ms").isNotNull() & (F.col("_ms") <= F.lit(mark_ms)))
-        late.select(*cols, mark.alias("watermark")).write.mode("overwrite").parquet(
-            f"{out_path}/batch_id={batch_id}"
-        )
 
     writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
