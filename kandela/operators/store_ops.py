@@ -45,7 +45,8 @@ def merge_candles(existing: DataFrame, fresh: DataFrame, keys: tuple[str, ...] =
     execution measures one side as small.
     """
     cols = list(CANDLE_DOC_COLUMNS)
-    kept = existing.join(fresh.select(*keys).distinct(), list(keys), "left_anti")
+    # An anti-join needs no distinct keys on its right side.
+    kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
     return fresh.select(*cols, F.lit("trades").alias("source")).unionByName(
         kept.select(*cols, F.lit("store").alias("source"))
     )
