@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from kandela.operators.quality import feed_quality_daily
 from kandela.operators.validate import with_reason
 from kandela.schema import TRADES_TABLE_COLUMNS
 from kandela.sinks.tables import write_table
-from kandela.sources.csv_lines import parse_trade_lines, symbol_from_file_name
+from kandela.sources.csv_lines import check_trade_lines, parse_trade_lines, split_checked, symbol_from_file_name
 from kandela.sources.trades import normalize_trades, read_table, read_trades, table_path
 from kandela.workspace import run_dir
 
@@ -24,11 +25,17 @@ PUBLISH_CAP = 500_000
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse export lines; write valid trades and quarantined lines as Parquet.
 
-    Returns the paths of the trades table and the quarantine table.
+    Lines are parsed once: the checked lines are kept on the executors
+    (memory, then disk) for the two writes, and recomputed from the source if
+    an executor is lost.  Returns the paths of the trades and quarantine tables.
     """
-    trades, quarantine = parse_trade_lines(lines)
-    trades_path = write_table(trades, f"{out_dir}/trades")
-    quarantine_path = write_table(quarantine, f"{out_dir}/quarantine")
+    checked = check_trade_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trades, quarantine = split_checked(checked)
+        trades_path = write_table(trades, f"{out_dir}/trades")
+        quarantine_path = write_table(quarantine, f"{out_dir}/quarantine")
+    finally:
+        checked.unpersist()
     return trades_path, quarantine_path
 
 

@@ -38,6 +38,20 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line",
     valid line.  ``quarantine`` has ``keys`` plus ``line`` (without the
     trailing carriage return) for every other non-blank line.
     """
+    checked = check_trade_lines(lines, line_col, keys)
+    return split_checked(checked, keys)
+
+
+def split_checked(checked: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """(trades, quarantine) from the output of :func:`check_trade_lines`."""
+    trades = checked.where("_valid").select(*keys, *TRADE_COLUMNS)
+    quarantine = checked.where(~F.col("_valid")).select(*keys, "line")
+    return trades, quarantine
+
+
+def check_trade_lines(lines: DataFrame, line_col: str = "line",
+                      keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Every non-blank line with ``_valid`` and the typed fields (null when invalid)."""
     text = _strip_cr(F.col(line_col))
     base = lines.select(*[F.col(k) for k in keys], text.alias("line")).where(~F.col("line").rlike(r"^\s*$"))
     parts = F.split(F.col("line"), ",", -1)
@@ -75,10 +89,7 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line",
     # Each line is parsed once into a struct behind a generator; a filter on
     # its validity cannot then be pushed down by repeating the parse inline.
     parsed = F.struct(valid.alias("_valid"), *values)
-    checked = staged.select(*[F.col(k) for k in keys], "line", F.inline(F.array(parsed)))
-    trades = checked.where("_valid").select(*keys, *TRADE_COLUMNS)
-    quarantine = checked.where(~F.col("_valid")).select(*keys, "line")
-    return trades, quarantine
+    return staged.select(*[F.col(k) for k in keys], "line", F.inline(F.array(parsed)))
 
 
 def symbol_from_file_name(file_name: Column) -> Column:
