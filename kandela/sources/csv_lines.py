@@ -125,7 +125,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is null.  The exported line tables carry their own numbers.
     """
     return spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )

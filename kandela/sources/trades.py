@@ -31,9 +31,11 @@ def _canonical(name: str) -> str:
 def _time_to_ms(c: Column, dtype: T.DataType) -> Column:
     # A timestamp becomes epoch milliseconds, dropping finer parts toward
     # earlier time; a whole number is already milliseconds.
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        if isinstance(dtype, T.TimestampNTZType):
-            c = F.to_utc_timestamp(c.cast("timestamp"), "UTC")
+    if isinstance(dtype, T.TimestampNTZType):
+        # A wall-clock time without zone is read as UTC, by arithmetic only.
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").try_cast("timestamp_ntz"), c)
+        return F.floor(micros / F.lit(1000)).cast("long")
+    if isinstance(dtype, T.TimestampType):
         return F.unix_millis(c)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("long")

@@ -131,3 +131,26 @@ def test_layouts_normalise_and_missing_column_fails(spark):
     assert r.time_ms == 1682899200100 and r.base_quantity == 3.0 and r.is_best_match is False
     with pytest.raises(ValueError):
         normalize_trades(spaced.drop("PRICE"))
+
+
+def test_zone_free_trade_time_reads_as_utc_in_any_session(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame(
+            [(1, 1.0, 1.0, 1.0, True, True)],
+            "id bigint, price double, quantity double, base_quantity double, is_buyer_maker boolean, "
+            "is_best_match boolean",
+        ).withColumn("time", F.expr("TIMESTAMP_NTZ'1969-12-31 23:59:59.9995'"))
+        r = normalize_trades(df).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.time_ms == -1
+
+
+def test_raw_line_reader_names_files(spark, tmp_path):
+    from kandela.sources.csv_lines import read_csv_lines
+
+    (tmp_path / "XUSDQ-trades-2023-10.csv").write_text("1,1,1,1,1,true,true\n")
+    rows = read_csv_lines(spark, str(tmp_path)).collect()
+    assert [(r.file_name, r.line) for r in rows] == [("XUSDQ-trades-2023-10.csv", "1,1,1,1,1,true,true")]
