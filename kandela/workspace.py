@@ -24,8 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     new folder of its own.
     """
     base = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if base and not registered:
+        # DataFrame.checkpoint() needs the folder registered with the context.
+        spark.sparkContext.setCheckpointDir(base)
+    base = base or registered
     if base:
         return base.rstrip("/")
     master = spark.sparkContext.master or ""
