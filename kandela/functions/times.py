@@ -32,6 +32,7 @@ _UNITS_MS = {
 # Spark's parser reads one to six fraction digits for SSSSSS, and either
 # offset spelling through the two optional offset sections.
 ISO_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX][XX]"
+ISO_USUAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXX"
 
 ISO_INSTANT_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
@@ -105,7 +106,12 @@ def parse_iso_instant(text: Column) -> Column:
     The offset in the text decides the instant; the session zone does not.
     The pattern check and the parse each read the text once.
     """
-    parsed = F.try_to_timestamp(text, F.lit(ISO_PARSE_FORMAT))
+    # The store's usual spelling (milliseconds and +0000) takes a fixed
+    # pattern, about twice as fast as the one with optional sections.
+    usual = (F.length(text) == 28) & text.endswith("+0000")
+    parsed = F.when(usual, F.try_to_timestamp(text, F.lit(ISO_USUAL_FORMAT))).otherwise(
+        F.try_to_timestamp(text, F.lit(ISO_PARSE_FORMAT))
+    )
     return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
 
 
