@@ -13,6 +13,7 @@ from kandela.functions.json_codec import (
     encode_key,
     encode_trade_json,
     json_object_or_null,
+    parse_trade_json,
     utf8_text,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "encode_key",
     "encode_trade_json",
     "json_object_or_null",
+    "parse_trade_json",
     "utf8_text",
 ]
