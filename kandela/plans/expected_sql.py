@@ -226,3 +226,59 @@ SELECT index_name, doc_id, batch_id, symbol, window_start, reasons FROM (
            THEN 'bad_times' END], lambda x: x IS NOT NULL) AS reasons
   FROM ({STORE_SCAN_SQL}))
 WHERE len(reasons) > 0"""
+
+
+def _json_typed(path: str, kind: str) -> str:
+    t = f"json_type(v, '{path}')"
+    if kind == "long":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '{path}') AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '{path}') AS DOUBLE) END"
+    return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(v, '{path}') AS BOOLEAN) END"
+
+
+def _json_field(names: list[str], kind: str) -> str:
+    parts = ", ".join(_json_typed(f'$."{n}"', kind) for n in names)
+    return f"coalesce({parts})"
+
+
+_TIME_TEXT = "json_extract_string(v, '$.\"TIME\"')"
+
+# Topic records decoded by the three layouts; v is the text when it is one JSON object.
+_DECODED_COLUMNS = f"""
+       {_json_field(["trade_id", "ID"], "long")} AS trade_id,
+       {_json_field(["price", "PRICE"], "double")} AS price,
+       {_json_field(["quantity", "QUANTITY"], "double")} AS quantity,
+       {_json_field(["base_quantity", "BASE_QUANTITY", "BASE QUANTITY"], "double")} AS base_quantity,
+       coalesce({_json_typed('$."time_ms"', "long")}, {_json_typed('$."TIME"', "long")},
+                CASE WHEN json_type(v, '$."TIME"') = 'VARCHAR'
+                     THEN CAST(floor(epoch_us({_iso(_TIME_TEXT)}) / 1000) AS BIGINT) END) AS time_ms,
+       {_json_field(["is_buyer_maker", "IS_BUYER_MAKER", "IS BUYER MAKER"], "bool")} AS is_buyer_maker,
+       {_json_field(["is_best_match", "IS_BEST_MATCH", "IS BEST MATCH"], "bool")} AS is_best_match"""
+
+_RECORDS = """
+rec_raw AS (SELECT topic, partition_id, msg_offset, msg_time, decode(key) AS symbol, value, decode(value) AS raw
+      FROM trade_messages),
+rec_text AS (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS jv FROM rec_raw),
+rec_obj AS (SELECT *, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS v FROM rec_text),
+rec AS (SELECT topic, partition_id, msg_offset, msg_time, symbol, value, raw, v IS NOT NULL AS obj,""" + _DECODED_COLUMNS + """
+      FROM rec_obj)"""
+
+# Every record as a trade row; unreadable payloads give nulls.
+DECODED_MESSAGES_SQL = f"""
+WITH {_RECORDS}
+SELECT topic, partition_id, msg_offset, symbol, trade_id, price, quantity, base_quantity, time_ms,
+       is_buyer_maker, is_best_match
+FROM rec"""
+
+# Records without a usable trade, with the cause.
+UNDECODABLE_MESSAGES_SQL = f"""
+WITH {_RECORDS}
+SELECT topic, partition_id, msg_offset,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN NOT obj THEN 'not_json' ELSE 'no_trade' END AS reason,
+       raw AS value_text
+FROM rec
+WHERE value IS NULL OR NOT obj OR time_ms IS NULL OR price IS NULL"""
+
+# One-minute candles per key from every record.
+TOPIC_CANDLES_SQL = _fixed_candles(f"(WITH {_RECORDS} SELECT * FROM rec)", 60_000)

@@ -30,6 +30,9 @@ CASES = [
     ("duplicate_candle_docs", S.duplicate_candle_docs, R.DUPLICATE_DOCS_SQL),
     ("trade_feed_quality", T.trade_feed_quality, R.FEED_QUALITY_SQL),
     ("invalid_candle_docs", S.invalid_candle_docs, R.INVALID_DOCS_SQL),
+    ("decode_messages", M.decode_messages, R.DECODED_MESSAGES_SQL),
+    ("undecodable_messages", M.undecodable_messages, R.UNDECODABLE_MESSAGES_SQL),
+    ("topic_candles_1m", M.topic_candles_1m, R.TOPIC_CANDLES_SQL),
 ]
 
 
