@@ -173,3 +173,20 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     last = words.first[1:][words.texts()]
     at = np.arange(len(words.starts) - size + 1)
     return at[at + size <= last[:len(at)]]
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
+    return twice[at] == keys
+
+
+def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between consecutive bounds."""
+    total = np.zeros(len(values) + 1, values.dtype if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, out=total[1:])
+    return np.diff(total[bounds])
