@@ -34,6 +34,7 @@ from kandela.llm.words import Words, alphanumeric_words, lower_ascii, mix, split
 
 _SHIFT_BITS = 18
 _STRETCH = 512
+GROUP_WORDS = 2_000_000
 
 
 def _phrase(words: Words, start: int, length: int) -> bytes:
@@ -155,7 +156,7 @@ def _search(docs: DataFrame, sets: list[PatternSet]) -> DataFrame:
     return map_columns(rows, f"doc_id {id_type}, text_key long, n_words long, hits array<int>, items array<string>", search)
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 10, group_words: int = 2_000_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, window: int = 10, group_words: int = GROUP_WORDS) -> DataFrame:
     """For each document its number of words, the places of words hit, and the ids of the items found."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     passes = [_search(docs, pattern_sets(group, window)) for group in _groups(items, group_words)] or [_search(docs, [])]
@@ -173,12 +174,8 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, group_words:
 
 def without_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no benchmark passage occurs."""
-    if "_hits" in docs.columns:
-        raise ValueError("the documents already have a column _hits")
-    patterns = [pattern_sets(group, window) for group in _groups(
-        items.select(F.col("item_id").cast("string").alias("item_id"), "text"), 2_000_000)]
-    for sets in patterns:
-        docs = docs.where(~_contains(docs.sparkSession, sets)(F.col("text")))
+    for group in _groups(items.select(F.col("item_id").cast("string").alias("item_id"), "text"), GROUP_WORDS):
+        docs = docs.where(~_contains(docs.sparkSession, pattern_sets(group, window))(F.col("text")))
     return docs
 
 
