@@ -3,16 +3,19 @@
 The join searches groups of similar documents instead of single ones.
 
 1. Documents with the same set of shingles are one member from here on.
-2. Each member links to leaders: among the documents that hold one of its
-   shingles, the one with the least id.  Confirmed links form the groups, so
-   thousands of near copies meet in one group without being paired.
+2. Each member joins the group of its leader: among the documents that hold its
+   shingles, one whose shingles are the most common.  Among near copies that is
+   the text they all stem from, or the closest to it.  Members similar enough to
+   a leader are linked with it, so thousands of near copies are connected
+   without being paired.
 3. The token-group matrix says which group holds which shingle.  A member can
-   only be similar to one of a foreign group if the group's union of shingles
-   covers four fifths of its own.  Rare shingles come first, so a member asks
-   only for as many as could all be missing, and passages that many documents
-   quote do not bring them together.
-4. Only the groups that pass this bound are opened, and the exact similarity
-   decides.  Connected documents get the least id they reach.
+   only be similar to one in a group if the group's union of shingles covers four
+   fifths of its own.  Rare shingles come first, so a member asks only for as
+   many as could all be missing, and passages that many documents quote do not
+   bring them together.
+4. Only the groups that pass this bound are opened, in blocks, and only for
+   members that are not connected yet; the exact similarity decides.  Connected
+   documents get the least id they reach.
 
 Step 2 and the choice of members for step 3 read sketches: the ``SKETCH``
 smallest shingle hashes.  Two similar documents share at least four fifths of
@@ -40,6 +43,10 @@ from kandela.llm.words import lower_ascii, mix, spaced_words, split_words, text_
 SHINGLE = 5
 SKETCH = 64
 SHARED = 20
+#: Of its rare shingles, a member looks up as many as could all be missing from a similar one and this many less one.
+PROBES = 6
+#: Members compared at once.
+BLOCK = 2_000
 #: Similarity in hundredths.
 LEAST = 80
 
@@ -94,24 +101,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= LEAST * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
 
 
-def _across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of members of different groups that the token-group matrix does not rule out."""
-    members = sets.join(groups, "member", "left").select("member", F.coalesce("component", "member").alias("own"), F.size("shingles").alias("n"), "shingles")
-    tokens = members.select("member", "own", "n", F.explode("shingles").alias("token"))
-    matrix = tokens.groupBy("token", "own").agg(F.lit(1).alias("one")).select("token", F.col("own").alias("group"))
-    spread = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    # Shingles that no foreign group holds are missing for certain; only the rest is listed.
-    held = stored(tokens.join(spread, "token").groupBy("member", "own", "n")
-                  .agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("held"))
+def _across_components(sets: DataFrame, groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """Links between members not yet connected, opening only the groups that the token-group matrix does not rule out."""
+    members = (sets.join(groups, "member", "left").join(linked, "member", "left")
+               .select("member", F.coalesce("component", "member").alias("own"), F.coalesce("group", "member").alias("group"),
+                       F.size("shingles").alias("n"), "shingles"))
+    tokens = members.select("member", "own", "group", "n", F.explode("shingles").alias("token"))
+    spread = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.min("own").alias("low"), F.max("own").alias("high"))
+    # Shingles that no other component holds are missing for certain; only the rest is listed.
+    held = stored(tokens.join(spread.where("low < high").select("token", "members"), "token").groupBy("member", "own", "group", "n")
+                  .agg(F.array_sort(F.collect_list(F.struct("members", "token"))).alias("held"))
                   .where(F.size("held") >= _needed(F.col("n"))), "duplicates-held")
-    matrix = stored(held.select("own", F.explode("held.token").alias("token")).distinct().withColumnRenamed("own", "group"), "duplicates-matrix")
-    asked = held.select("member", "own", F.explode(F.slice("held.token", F.lit(1), (F.size("held") - _needed(F.col("n")) + 1).cast("int"))).alias("token"))
-    found = asked.join(matrix, "token").where("group != own").select("member", "group").distinct()
-    covered = (found.join(held.select("member", "n", F.explode("held.token").alias("token")), "member").join(matrix, ["token", "group"])
-               .groupBy("member", "group", "n").count().where(F.col("count") >= _needed(F.col("n"))))
-    inside = held.select(F.col("member").alias("other"), F.col("own").alias("group"), F.col("n").alias("m"))
-    opened = covered.join(inside, "group").where((100 * F.col("m") >= LEAST * F.col("n")) & (100 * F.col("n") >= LEAST * F.col("m")))
-    return opened.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
+    matrix = held.select(F.col("group").alias("into"), F.explode("held.token").alias("token")).distinct()
+
+    # Inside a group, the members of its largest component wait for the others to ask.
+    largest = (held.groupBy("group", "own").count().groupBy(F.col("group").alias("into"))
+               .agg(F.max_by("own", F.struct("count", "own")).alias("largest")))
+    needed = _needed(F.col("n"))
+    probes = F.slice("held.token", F.lit(1), (F.size("held") - needed + PROBES).cast("int"))
+    asked = held.select("member", "own", "group", F.least(needed, F.lit(PROBES)).alias("least"), F.explode(probes).alias("token"))
+    found = (asked.join(matrix, "token").groupBy("member", "own", "group", "into", "least").count().where("count >= least")
+             .join(largest, "into").where("group != into or own != largest").select("member", "into"))
+    return _open_groups(held.select("member", "own", "group", "n", F.col("held.token").alias("tokens")), stored(found, "duplicates-found"))
+
+
+def _open_groups(held: DataFrame, found: DataFrame) -> DataFrame:
+    """For each member and group found for it, a similar one there of every other component that has any.
+
+    A group's members and the members that ask for it meet in blocks of about
+    ``BLOCK`` by ``BLOCK``, so no task has to hold a whole large group.
+    """
+    inside = held.groupBy(F.col("group").alias("into")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("inner"))
+    asking = found.groupBy("into").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("outer"))
+    blocks = inside.join(asking, "into")
+    place = lambda parts: F.pmod(F.xxhash64("member"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    members = (held.withColumnRenamed("group", "into").join(blocks, "into")
+               .select("into", "member", "own", "n", "tokens", place("inner").alias("i"), every("outer").alias("j")))
+    sought = held.select("member", F.col("own").alias("from"), F.col("n").alias("size"), F.col("tokens").alias("sought"))
+    queries = (found.join(sought, "member").join(blocks, "into")
+               .select(F.col("into").alias("g"), F.col("member").alias("query"), "from", "size", "sought", every("inner").alias("k"), place("outer").alias("l")))
+    return members.groupBy("into", "i", "j").cogroup(queries.groupBy("g", "k", "l")).applyInArrow(_similar_members, "a long, b long")
+
+
+def _similar_members(members: pa.Table, queries: pa.Table) -> pa.Table:
+    """For each query one similar member of every other component that has any."""
+    found: list[tuple[int, int]] = []
+    if members.num_rows and queries.num_rows:
+        lists = members["tokens"].combine_chunks()
+        tokens, sizes = lists.flatten().to_numpy(), members["n"].to_numpy()
+        order = np.argsort(tokens, kind="stable")
+        of = np.repeat(np.arange(len(sizes)), lists.value_lengths().to_numpy())[order]
+        tokens, ids, components_of = tokens[order], members["member"].to_numpy(), members["own"].to_numpy()
+        asking = (queries[c].to_pylist() for c in ("query", "from", "size"))
+        for query, own, n, sought in zip(*asking, queries["sought"].combine_chunks()):
+            sought = sought.values.to_numpy()
+            low, high = np.searchsorted(tokens, sought), np.searchsorted(tokens, sought, "right")
+            rows = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
+            common = np.bincount(of[rows], minlength=len(sizes))
+            similar = np.flatnonzero((100 * common >= LEAST * (n + sizes - common)) & (components_of != own))
+            _, first = np.unique(components_of[similar], return_index=True)
+            found.extend((query, member) for member in ids[similar[first]].tolist())
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -121,16 +172,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = stored(outline.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(first), "duplicates-sets")
     members = outline.join(same, "set_key").where("doc_id = member").dropDuplicates(["member"])
     tokens = members.select("member", "n_shingles", F.explode("sketch").alias("token"))
-    leaders = tokens.groupBy("token").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    shared = stored(tokens.join(leaders, "token").select("member", "n_shingles", "leader"), "duplicates-shared")
+    held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    shared = stored(tokens.join(held, "token"), "duplicates-shared")
     enough = F.col("count") >= _needed(F.col("n_shingles"), SHARED)
-    wanted = stored(shared.groupBy("member", "n_shingles").count().where(enough).select("member"), "duplicates-wanted")
-    sets = stored(_whole_sets(docs.join(beside(wanted.withColumnRenamed("member", "doc_id"), 50), "doc_id", "left_semi")).dropDuplicates(["member"]), "duplicates-shingles")
-
-    near = shared.where("member != leader").groupBy("member", "n_shingles", "leader").count().where(enough)
+    wanted = stored(shared.groupBy("member", "n_shingles").agg(F.count(F.lit(1)).alias("count"), F.sum(F.log("held")).alias("typical"))
+                    .where(enough).select("member", "typical"), "duplicates-wanted")
+    one = beside(wanted, 60)
+    sets = docs.join(one.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
+    sets = stored(_whole_sets(sets).dropDuplicates(["member"]), "duplicates-shingles")
+
+    candidates = shared.join(one, "member")
+    leaders = candidates.groupBy("token").agg(F.max_by("member", F.struct("typical", -F.col("member"))).alias("leader"))
+    near = stored(candidates.join(leaders, "token").where("member != leader").groupBy("member", "n_shingles", "leader").count()
+                  .where(enough), "duplicates-near")
+    groups = near.groupBy("member").agg(F.max_by("leader", F.struct("count", "leader")).alias("group"))
     links = stored(_confirmed(near.select(F.col("leader").alias("a"), F.col("member").alias("b")), sets), "duplicates-links")
-    groups = components(links, "a", "b").withColumnRenamed("node", "member")
-    more = stored(_confirmed(_across_groups(sets, groups), sets), "duplicates-links")
+    linked = components(links, "a", "b").withColumnRenamed("node", "member")
+    more = stored(_across_components(sets, groups, linked), "duplicates-links")
     reached = components(links.unionAll(more), "a", "b")
 
     result = outline.select("doc_id", "n_shingles", "set_key").join(same, "set_key", "left")
