@@ -100,8 +100,10 @@ def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
     uses = mixture(docs, **options).groupBy(F.col("doc_id").alias("id"), F.col("source").alias("from")).agg(
         F.count(F.lit(1)).cast("int").alias("uses"))
     uses = beside(stored(uses, "mixing-uses"), 60)
-    rows = docs.join(uses, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")))
-    return rows.withColumn("use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(*[docs[c] for c in docs.columns])
+    # Packed, so that no column of the documents can clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    rows = rows.join(uses, F.col("document.doc_id").eqNullSafe(F.col("id")) & F.col("document.source").eqNullSafe(F.col("from")))
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("document.*")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

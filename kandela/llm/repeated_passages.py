@@ -104,7 +104,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, anchor: int = ANCHOR_WOR
     held = anchors.groupBy("at").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("at")
     shared = stored(anchors.join(held, "at").groupBy("doc_id").agg(F.collect_set("at").alias("shared")), "passages-shared")
 
-    found = stored(_windows(docs.join(beside(shared, 500), "doc_id"), window, anchor), "passages-windows")
+    found = stored(_windows(docs.select("doc_id", "text").join(beside(shared, 500), "doc_id"), window, anchor), "passages-windows")
     earliest = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "low")
     parts = found.join(earliest, "hash").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return stored(parts.select("doc_id", F.lit(False).alias("whole_text"), "starts").unionByName(copies.distinct()), "passages-repeated")

@@ -269,5 +269,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out fifth."""
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    scored = score(docs, fit(docs.join(labels.select("doc_id", "toxic"), "doc_id")))
+    scored = score(docs, fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
