@@ -41,6 +41,8 @@ LABELLERS = [
 ABSTAIN, GOOD, BAD = 0, 1, 2
 #: Scores from which a document is accepted; below one half, so that texts with little evidence stay.
 ACCEPTED = 0.4
+#: A labeller is never taken to accuse more than this part of the good documents.
+MOST_FALSE = 0.01
 BUCKETS = 1 << 13
 _LOWER, _UPPER, _DIGIT, _STOP, _SIGN, _BREAK, _OTHER = (1 << i for i in range(7))
 
@@ -146,6 +148,7 @@ def estimate_labels(patterns: dict[int, int], rounds: int = 200) -> dict[int, fl
         weight = belief * counts[:, None]
         prior = (weight.sum(0) + 1) / (counts.sum() + 2)
         accuses = (says_bad.T @ weight + 2 * start) / ((says_bad + says_good).T @ weight + 2)
+        accuses[:, 0] = np.minimum(accuses[:, 0], MOST_FALSE)
     return dict(zip(keys, belief[:, 0].tolist()))
 
 
