@@ -12,7 +12,6 @@ from kandela.functions.json_codec import (
     decode_trade_json,
     encode_key,
     encode_trade_json,
-    json_object_or_null,
     parse_trade_json,
     utf8_text,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "decode_trade_json",
     "encode_key",
     "encode_trade_json",
-    "json_object_or_null",
     "parse_trade_json",
     "utf8_text",
 ]

@@ -46,9 +46,11 @@ def _ddl(fields: list[tuple[str, str]]) -> str:
 # and "PRICE" differ only in case, so the parsed struct is cast positionally to
 # unique names before fields are picked out.
 _TYPED_FIELDS = [(n, _FIELD_TYPES[f]) for f, names in FIELD_NAMES.items() for n in names]
-_TYPED_SCHEMA = _ddl(_TYPED_FIELDS)
+_MARKER = "_end"
+_TYPED_COLUMNS = ",".join(f"`{n}`:{t}" for n, t in [*_TYPED_FIELDS, (_MARKER, "int")])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _POSITIONAL = {n: f"f{i}" for i, (n, _) in enumerate(_TYPED_FIELDS)}
-_POSITIONAL_TYPE = "struct<" + ",".join(f"f{i}:{t}" for i, (_, t) in enumerate(_TYPED_FIELDS)) + ">"
+_POSITIONAL_TYPE = "struct<" + ",".join(f"f{i}:{t}" for i, (_, t) in enumerate(_TYPED_FIELDS)) + ",marker:int>"
 # A second parse reads TIME as text, for the layout that sends ISO-8601 text.
 _TIME_TEXT_SCHEMA = _ddl([("TIME", "string")])
 
@@ -72,11 +74,6 @@ def encode_trade_json(df_cols: dict[str, Column] | None = None, charset: str = "
     return F.encode(F.to_json(packed), charset)
 
 
-def json_object_or_null(text: Column) -> Column:
-    """Keys of the JSON object in ``text``; null when it is not a complete object."""
-    return F.json_object_keys(text)
-
-
 def _finite(x: Column) -> Column:
     # JSON numbers are always finite; NaN or infinity can only come from a
     # string such as "NaN", which is the wrong JSON type for a number field.
@@ -84,12 +81,16 @@ def _finite(x: Column) -> Column:
 
 
 def parse_trade_json(text: Column) -> Column:
-    """The typed parse of a record's JSON text, as one struct column.
+    """The typed parse of a record's JSON text, as one struct column; null unless the text is one JSON object.
 
     Build it once per record (see :func:`kandela.operators.messages.parsed_records`)
     and pass the column to :func:`decode_trade_json`.
     """
-    return F.from_json(text, _TYPED_SCHEMA).cast(_POSITIONAL_TYPE)
+    # Set in an array before a marker, only text that is one whole object leaves two elements with the marker last.
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":1}}]'))
+    parsed = F.from_json(marked, f"array<struct<{_TYPED_COLUMNS}>>", _STRICT).cast(f"array<{_POSITIONAL_TYPE}>")
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1)).getField("marker") == 1)
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def decode_trade_json(text: Column, typed: Column | None = None) -> dict[str, Column]:
@@ -109,7 +110,7 @@ def decode_trade_json(text: Column, typed: Column | None = None) -> dict[str, Co
         out[field] = F.coalesce(*vals) if len(vals) > 1 else vals[0]
     numeric_time = F.coalesce(typed.getField(_POSITIONAL["time_ms"]), typed.getField(_POSITIONAL["TIME"]))
     # Only records without a numeric time are parsed a second time, for ISO text.
-    time_text = F.from_json(text, _TIME_TEXT_SCHEMA).getField("TIME")
+    time_text = F.when(typed.isNotNull(), F.from_json(text, _TIME_TEXT_SCHEMA).getField("TIME"))
     iso_ms = F.unix_millis(parse_iso_instant(time_text))
     out["time_ms"] = F.when(numeric_time.isNotNull(), numeric_time).otherwise(iso_ms)
     return {c: out[c].alias(c) for c in TRADE_COLUMNS}

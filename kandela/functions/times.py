@@ -39,6 +39,10 @@ ISO_INSTANT_PATTERN = (
 )
 
 
+# Timestamps count microseconds in 64 bits.
+_MOST_MS = (2**63 - 1) // 1000
+
+
 def interval_ms(interval: str) -> int:
     """Width of a fixed interval such as ``"1 minute"`` or ``"4 hours"``, in ms."""
     parts = interval.strip().lower().split()
@@ -51,18 +55,21 @@ def interval_ms(interval: str) -> int:
 
 
 def floor_to_ms(ms: Column, width_ms: int) -> Column:
-    """Start of the ``width_ms`` bucket holding epoch milliseconds ``ms`` (floor)."""
-    return ms - F.pmod(ms, F.lit(width_ms))
+    """Start of the ``width_ms`` bucket holding epoch milliseconds ``ms`` (floor).
+
+    Null if the bucket would start before the least 64-bit number.
+    """
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms)))
 
 
 def millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds as a timestamp, keeping the milliseconds; null beyond what a timestamp can hold."""
+    return F.when(ms.between(-_MOST_MS, _MOST_MS), F.timestamp_millis(ms))
 
 
 def seconds_ts(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp truncated to the whole second (floor)."""
-    return F.timestamp_millis(floor_to_ms(ms, MS_PER_SECOND))
+    return millis_to_ts(floor_to_ms(ms, MS_PER_SECOND))
 
 
 def _two(c: Column) -> Column:

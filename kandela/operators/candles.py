@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from kandela.functions.times import (
     MS_PER_SECOND,
@@ -99,6 +100,22 @@ def candle_aggregates(order: str = "time") -> list[Column]:
     raise ValueError(f"order must be 'time' or 'id', got {order!r}")
 
 
+def partial_aggregates() -> list[Column]:
+    """A candle over trade rows in a form that :func:`merge_partials` can combine further."""
+    tid, price, t = F.col("trade_id"), F.col("price"), F.col("time_ms")
+    trade = F.struct(t.alias("t"), tid.isNull().alias("n"), tid.alias("i"), price.alias("price"))
+    return [
+        F.min(trade).alias("first"), F.max(trade).alias("last"), F.max(price).alias("high"), F.min(price).alias("low"),
+        F.sum("quantity").alias("volume"), F.count(tid).alias("trades"),
+    ]
+
+
+def merge_partials(over: WindowSpec | None = None) -> list[Column]:
+    """Combine partial candles, grouped or over a window."""
+    merged = {"first": F.min, "last": F.max, "high": F.max, "low": F.min, "volume": F.sum, "trades": F.sum}
+    return [(f(c) if over is None else f(c).over(over)).alias(c) for c, f in merged.items()]
+
+
 def finish_candles(df: DataFrame, keys: Sequence[str], start: Column, end: Column,
                    extra: Sequence[Column] = (), precision: str = "second") -> DataFrame:
     """Project aggregated buffers to the candle columns.
@@ -128,6 +145,7 @@ def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = (
     """Candles over fixed, epoch-aligned buckets (``"1 minute"``, ``"1 hour"``...).
 
     Rows with a null ``time_ms`` join no candle; every other time counts.
+    Buckets beyond what a timestamp can hold stay apart, with null bounds.
     Empty buckets give no row.  Repeated rows count each time.
     """
     width = interval_ms(interval)
@@ -138,7 +156,7 @@ def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = (
         .agg(*candle_aggregates(order))
     )
     start = millis_to_ts(F.col("_start_ms"))
-    end = millis_to_ts(F.col("_start_ms") + F.lit(width))
+    end = millis_to_ts(F.try_add(F.col("_start_ms"), F.lit(width)))
     return finish_candles(agg, keys, start, end, precision=precision)
 
 

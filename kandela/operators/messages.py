@@ -18,7 +18,6 @@ from kandela.functions.json_codec import (
     decode_trade_json,
     encode_key,
     encode_trade_json,
-    json_object_or_null,
     parse_trade_json,
     utf8_text,
 )
@@ -69,7 +68,7 @@ def decode(records: DataFrame, carry: tuple[str, ...] = (), charset: str = "UTF-
 def _reason(fields: dict[str, Column]) -> Column:
     return (
         F.when(F.col("_null_value"), "null_value")
-        .when(json_object_or_null(F.col("_text")).isNull(), "not_json")
+        .when(F.col("_json").isNull(), "not_json")
         .when(fields["time_ms"].isNull() | fields["price"].isNull(), "no_trade")
     )
 

@@ -44,7 +44,7 @@ def merge_candles(existing: DataFrame, fresh: DataFrame, keys: tuple[str, ...] =
     Spark: a shuffle join on the key at scale, a broadcast only when adaptive
     execution measures one side as small.
     """
-    cols = list(CANDLE_DOC_COLUMNS)
+    cols = ["doc_id", *CANDLE_DOC_COLUMNS]
     # An anti-join needs no distinct keys on its right side.
     kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
     return fresh.select(*cols, F.lit("trades").alias("source")).unionByName(

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kandela.operators.candles import calendar_day_candles, candles, with_iso_times
@@ -40,21 +38,15 @@ def candle_documents(candles_df: DataFrame) -> DataFrame:
     return docs.select(doc_id(F.col("symbol"), F.col("window_start")).alias("doc_id"), *CANDLE_DOC_COLUMNS)
 
 
-def backfill(spark: SparkSession, trades: DataFrame, store: CandleStore, index: str,
-             segment: int | None = None) -> None:
-    """Write one-minute candles of ``trades`` into ``index`` as an upsert.
-
-    Documents are keyed by (symbol, window_start); a rerun writes a newer
-    segment whose documents replace the older ones of the same keys.
-    """
-    seg = segment if segment is not None else time.time_ns() // 1000
-    store.write_segment(candle_documents(candles(trades, "1 minute", by=["symbol"])), index, seg)
+def backfill(trades: DataFrame, store: CandleStore, index: str) -> None:
+    """Write one-minute candles of ``trades`` into ``index`` as an upsert by (symbol, window_start)."""
+    store.write(candle_documents(candles(trades, "1 minute", by=["symbol"])), index)
 
 
 def backfill_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the candle store from stored trades; return the index read back."""
     store = CandleStore(run_dir(spark, "backfill_candles"))
-    backfill(spark, read_trades(spark, tables_dir), store, "ohlc-backfill")
+    backfill(read_trades(spark, tables_dir), store, "ohlc-backfill")
     return store.read(spark, "ohlc-backfill").select(*CANDLE_DOC_COLUMNS)
 
 
@@ -63,7 +55,11 @@ def upsert_store_candles(spark: SparkSession, tables_dir: str, index: str = "ohl
     raw = read_table(spark, tables_dir, "candle_docs").where(
         (F.col("index_name") == index) & F.col("window").isNotNull() & F.col("window.start").isNotNull()
     )
-    existing = raw.select(
+    # Documents that share an id are numbered, so that all of them stay.
+    copies = Window.partitionBy("doc_id").orderBy("open_time", "close_time", "trades", "volume")
+    key = F.coalesce("doc_id", doc_id(F.col("symbol"), F.col("window.start")))
+    existing = raw.withColumn("doc_id", key).withColumn("copy", F.row_number().over(copies)).select(
+        F.when(F.col("copy") > 1, F.concat_ws("#", "doc_id", "copy")).otherwise(F.col("doc_id")).alias("doc_id"),
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -71,9 +67,8 @@ def upsert_store_candles(spark: SparkSession, tables_dir: str, index: str = "ohl
         "open_time", "close_time",
         F.col("idx").alias("first_trade_id"),
     )
-    fresh = with_iso_times(candles(read_trades(spark, tables_dir), "1 minute", by=["symbol"]))
-    merged = merge_candles(existing, fresh)
     store = CandleStore(run_dir(spark, "upsert_store_candles"))
-    store.write_segment(merged, index, 0)
-    return store.read_log(spark, index).drop("segment")
-
+    # The fresh candles are computed once and then serve both sides of the merge.
+    backfill(read_trades(spark, tables_dir), store, "fresh")
+    store.write(merge_candles(existing, store.read(spark, "fresh")), index)
+    return store.read(spark, index).select(*CANDLE_DOC_COLUMNS, "source")

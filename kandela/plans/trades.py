@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,28 +21,20 @@ from kandela.workspace import run_dir
 PUBLISH_CAP = 500_000
 
 
-def ingest_csv_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse export lines; write valid trades and quarantined lines as Parquet.
+def ingest_csv_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines and write them once, valid and quarantined ones in folders of their own.
 
-    Lines are parsed once: the checked lines are kept on the executors
-    (memory, then disk) for the two writes, and recomputed from the source if
-    an executor is lost.  Returns the paths of the trades and quarantine tables.
+    Returns the typed trades and the quarantined lines as read back.
     """
-    checked = check_trade_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trades, quarantine = split_checked(checked)
-        trades_path = write_table(trades, f"{out_dir}/trades")
-        quarantine_path = write_table(quarantine, f"{out_dir}/quarantine")
-    finally:
-        checked.unpersist()
-    return trades_path, quarantine_path
+    checked = check_trade_lines(lines).withColumn("line", F.when(~F.col("_valid"), F.col("line")))
+    checked.write.partitionBy("_valid").parquet(path)
+    return split_checked(lines.sparkSession.read.schema(checked.schema).parquet(path))
 
 
 def ingest_trade_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw CSV export lines -> typed Parquet trades table (read back)."""
-    out = run_dir(spark, "ingest_trade_csv")
-    trades_path, _ = ingest_csv_lines(spark, read_table(spark, tables_dir, "trade_csv"), out)
-    return spark.read.parquet(trades_path)
+    trades, _ = ingest_csv_lines(read_table(spark, tables_dir, "trade_csv"), run_dir(spark, "ingest_trade_csv"))
+    return trades
 
 
 def csv_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 With a document-store connector (``fmt`` set to its format name) a write is
 an indexing request keyed by ``doc_id``, which the store treats as an upsert.
 
-On files, an index is a log of segments, ``<index>/segment=<n>/``.  Writing
-segment ``n`` replaces only that folder, so a retried micro-batch or a rerun of
-a backfill replaces its own rows and adds no copies.  Reading an index takes
-the latest segment's document for every id, which makes each write an upsert;
+On files, an index is a log of segments, ``<index>/segment=<n>/``, numbered by
+the clock for every writer alike.  Reading an index takes the latest segment's
+document for every id, which makes each write an upsert: a retried micro-batch
+or a rerun of a backfill writes its documents again and adds no copies, and of
+a backfill and a stream the one that wrote last counts.
 :meth:`CandleStore.compact` rewrites an index as one segment of current
-documents so the log does not grow without bound.
+documents.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,13 @@ class CandleStore:
     def index_path(self, index: str) -> str:
         return f"{self.root.rstrip('/')}/{index}"
 
-    def write_segment(self, docs: DataFrame, index: str, segment: int) -> None:
-        """Write ``docs`` (with a ``doc_id`` column) as segment ``segment`` of ``index``."""
+    def write(self, docs: DataFrame, index: str) -> None:
+        """Upsert ``docs``, which have a ``doc_id`` column, into ``index``."""
         if self.fmt != "parquet":
             (docs.write.format(self.fmt).options(**{"es.mapping.id": "doc_id", **self.options})
              .mode("append").save(index))
             return
-        docs.write.mode("overwrite").parquet(f"{self.index_path(index)}/segment={segment}")
+        docs.write.parquet(f"{self.index_path(index)}/segment={time.time_ns() // 1000}")
 
     def read_log(self, spark: SparkSession, index: str) -> DataFrame:
         """Every segment's documents, with the ``segment`` number."""

@@ -82,7 +82,7 @@ class Topic:
             )
         return spark.read.parquet(self.path)
 
-    def read_stream(self, spark: SparkSession, schema=None, files_per_batch: int | None = 1) -> DataFrame:
+    def read_stream(self, spark: SparkSession, schema=None, files_per_batch: int | None = None) -> DataFrame:
         """The topic as a stream from the earliest offset."""
         if self.fmt == "kafka":
             return (

@@ -61,7 +61,8 @@ def check_trade_lines(lines: DataFrame, line_col: str = "line",
     def as_long(i: int) -> tuple[Column, Column]:
         # An ANSI cast takes an optional sign and base-10 digits within 64 bits.
         s = F.col(f"_f{i}")
-        v = s.try_cast("bigint")
+        # The cast also trims other white space, which a number may not hold.
+        v = F.when(F.translate(s, "+-0123456789", "") == "", s.try_cast("bigint"))
         ok = (s == "") | v.isNotNull()
         return F.when(s != "", v), ok
 

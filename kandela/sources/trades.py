@@ -80,12 +80,10 @@ def read_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_trade_files(spark: SparkSession, path: str, schema: T.StructType = TRADES_TABLE_SCHEMA,
-                       files_per_batch: int | None = 1, glob: str | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     """Trade files arriving in a folder, as a stream with a fixed schema.
 
-    With ``files_per_batch=1`` every file is one micro-batch, in the order the
-    files arrived; a delivery that lands as one file is then processed on its
-    own, which fixes which trades the watermark treats as late.
+    ``files_per_batch`` bounds the size of a micro-batch; it changes no result.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:

@@ -1,112 +1,148 @@
-"""Streaming candles: final (append), live (upsert) and the revision log.
-
-The event time is the trade time truncated to the second, with a watermark one
-minute behind the latest event time seen.  Spark filters rows at or before the
-previous batch's watermark as late and closes windows whose end is at or before
-the current one, so with one delivery per micro-batch a delivery's rows are
-late when they are at least a minute older than the latest trade of the
-deliveries before the previous one.
-
-The aggregate is the batch candle aggregate (:mod:`kandela.operators.candles`);
-its state holds one partial candle per open window and instrument, bounded by
-the watermark.
+"""Streaming candles: final, live and the revision log.
+
+Trades that are late by the rule of :mod:`kandela.streaming.deliveries` are left
+out.  The others become partial candles per instrument, minute and delivery.
+Each micro-batch merges its partial candles with the open ones that the batch
+before it left in the checkpoint folder, and writes those that later deliveries
+can still change for the next.  The open candles are bounded by the lateness
+rule.  A retried micro-batch starts from the same open candles and replaces what
+it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kandela.functions.times import seconds_ts
-from kandela.operators.candles import candle_aggregates, finish_candles
+from kandela.functions.times import MS_PER_MINUTE, floor_to_ms, millis_to_ts
+from kandela.operators.candles import finish_candles, merge_partials, partial_aggregates
 from kandela.operators.messages import decode, encode
 from kandela.plans.candles import candle_documents
 from kandela.sinks.store import CandleStore
+from kandela.streaming.deliveries import DELAY_SECONDS, mark_deliveries, with_lateness
 
-WATERMARK_DELAY = "1 minute"
-CANDLE_WIDTH = "1 minute"
+_WINDOW = ["symbol", "start_ms"]
 
 
-def with_event_time(trades: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Trades with a time, an event-time column ``ts`` and a watermark on it."""
-    return (
-        trades.where(F.col("time_ms").isNotNull())
-        .withColumn("ts", seconds_ts(F.col("time_ms")))
-        .withWatermark("ts", delay)
-    )
+@dataclass
+class CandleBatch:
+    """Partial candles of one micro-batch: by delivery, those open before it, and the bounds of closed windows.
 
+    Windows that end at or before ``closed_ms`` can get no further trade.  Those
+    that end at or before ``closing_ms`` have closed by the latest time seen.
+    """
 
-def stream_candles(trades: DataFrame, by: Sequence[str] = ("symbol",), interval: str = CANDLE_WIDTH,
-                   delay: str = WATERMARK_DELAY, extra_aggs: Sequence[Column] = (),
-                   extra_cols: Sequence[str] = ()) -> DataFrame:
-    """Windowed candle aggregate over a trade stream (any output mode)."""
-    keys = list(by)
-    agg = with_event_time(trades, delay).groupBy(*keys, F.window("ts", interval)).agg(
-        *candle_aggregates("time"), *extra_aggs
-    )
-    return finish_candles(agg, keys, F.col("window.start"), F.col("window.end"),
-                          extra=[F.col(c) for c in extra_cols])
+    fresh: DataFrame
+    before: DataFrame
+    closed_ms: int
+    closing_ms: int
 
+    def merged(self) -> DataFrame:
+        """All windows as they stand now, and whether this batch touched them."""
+        both = self.before.withColumn("touched", F.lit(False)).unionByName(self.fresh.drop("delivery").withColumn("touched", F.lit(True)))
+        return both.groupBy(*_WINDOW).agg(*merge_partials(), F.max("touched").alias("touched"))
+
+    def revisions(self) -> DataFrame:
+        """Each touched window as it stood after each delivery."""
+        rows = self.before.withColumn("delivery", F.lit(None).cast("long")).unionByName(self.fresh)
+        so_far = Window.partitionBy(*_WINDOW).orderBy(F.asc_nulls_first("delivery")).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.select(*_WINDOW, "delivery", *merge_partials(so_far)).where(F.col("delivery").isNotNull())
+
+
+def _candles(partials: DataFrame, *extra: str) -> DataFrame:
+    flat = partials.select(
+        *_WINDOW, *extra, "high", "low", "volume", "trades", F.col("first.price").alias("open"), F.col("last.price").alias("close"),
+        F.col("first.i").alias("first_trade_id"), F.col("first.t").alias("first_ms"), F.col("last.t").alias("last_ms"))
+    start = F.col("start_ms")
+    return finish_candles(flat, ["symbol"], millis_to_ts(start), millis_to_ts(F.try_add(start, F.lit(MS_PER_MINUTE))), extra=[F.col(c) for c in extra])
+
+
+def advance(batch: DataFrame, batch_id: int, state: str, delay_seconds: int = DELAY_SECONDS) -> CandleBatch:
+    """Take in one micro-batch of trades with a ``delivery`` and write the windows left open."""
+    spark = batch.sparkSession
+    marks = mark_deliveries(batch, batch_id, f"{state}/deliveries", delay_seconds)
+    rows = with_lateness(batch, marks).where(~F.col("late"))
+    fresh = rows.groupBy("symbol", floor_to_ms(F.col("time_ms"), MS_PER_MINUTE).alias("start_ms"), "delivery").agg(*partial_aggregates())
+    fresh.write.mode("overwrite").parquet(f"{state}/fresh/batch_id={batch_id}")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{state}/fresh/batch_id={batch_id}")
+    schema = fresh.drop("delivery").schema
+    before = spark.read.schema(schema).parquet(f"{state}/open/batch_id={batch_id - 1}") if batch_id else fresh.drop("delivery").limit(0)
+
+    last = marks.orderBy(F.desc("delivery")).first()
+    least = -(2**62)
+    closed = last["late_ms"] if last and last["late_ms"] is not None else least
+    closing = last["latest_ms"] - delay_seconds * 1000 if last and last["latest_ms"] is not None else least
+    found = CandleBatch(fresh, before, closed, closing)
+    still_open = found.merged().drop("touched").where(F.try_add("start_ms", F.lit(MS_PER_MINUTE)) > closed)
+    still_open.write.mode("overwrite").parquet(f"{state}/open/batch_id={batch_id}")
+    return found
 
-def round_trip(trades: DataFrame) -> DataFrame:
-    """Trades passed through the record encoding and back (the wire format)."""
-    return decode(encode(trades, carry=("batch_no",)), carry=("batch_no",))
 
+def _start(trades: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
 
+def with_delivery(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("delivery", F.col("batch_no").cast("long"))
 
-def start_final_candles(trades: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None, fmt: str = "parquet",
-                        options: dict[str, str] | None = None) -> StreamingQuery:
-    """Append each candle once, when the watermark closes its window.
 
-    ``fmt`` and ``options`` name the sink: Parquet files by default, or a
-    document-store connector with ``out_path`` as its index.
+def start_final_candles(trades: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each candle once, when no later delivery can change its window.
+
+    Windows that have closed by the latest time but could still get a trade from
+    the next delivery are kept apart; every micro-batch writes them anew.
+    :func:`read_final_candles` reads both.
     """
-    candles = stream_candles(trades)
-    writer = (
-        candles.writeStream.outputMode("append")
-        .format(fmt)
-        .options(**(options or {}))
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = advance(batch, batch_id, f"{checkpoint}/candles")
+        end = F.try_add("start_ms", F.lit(MS_PER_MINUTE))
+        merged = now.merged().drop("touched")
+        _candles(merged.where(end <= now.closed_ms)).write.mode("overwrite").parquet(f"{out_path}/closed/batch_id={batch_id}")
+        closing = merged.where((end > now.closed_ms) & (end <= now.closing_ms))
+        _candles(closing).write.mode("overwrite").parquet(f"{out_path}/closing/batch_id={batch_id}")
+
+    return _start(with_delivery(trades), write, checkpoint, trigger)
+
+
+def read_final_candles(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every closed candle once."""
+    closing = spark.read.parquet(f"{out_path}/closing")
+    latest = spark.read.parquet(f"{out_path}/closed").agg(F.max("batch_id")).first()[0]
+    batches = closing.agg(F.max("batch_id")).first()[0]
+    newest = max((b for b in (latest, batches) if b is not None), default=-1)
+    return spark.read.parquet(f"{out_path}/closed").unionByName(closing.where(F.col("batch_id") == newest)).drop("batch_id")
 
 
 def start_live_candles(trades: DataFrame, store: CandleStore, index: str, checkpoint: str,
-                       trigger: dict | None = None, through_wire: bool = True) -> StreamingQuery:
-    """Re-emit every touched candle each batch and upsert it into the store.
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Upsert every touched candle into the store after each micro-batch.
 
-    Documents are keyed by (symbol, window_start); batch ``n`` is written as
-    store segment ``n``, replaced if the batch is retried.
+    ``trades`` has a ``delivery`` column; see :func:`with_delivery`.
     """
-    source = round_trip(trades) if through_wire else trades
-    candles = stream_candles(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write_segment(candle_documents(batch), index, batch_id)
+        touched = advance(batch, batch_id, f"{checkpoint}/candles").merged().where("touched")
+        store.write(candle_documents(_candles(touched)), index)
 
-    writer = candles.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(trades, upsert, checkpoint, trigger)
 
 
-def start_candle_revisions(trades: DataFrame, log_path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Log every revision of every touched candle under its batch id.
+def round_trip(trades: DataFrame) -> DataFrame:
+    """Trades passed through the record encoding and back (the wire format)."""
+    return decode(encode(trades, carry=("delivery",)), carry=("delivery",))
 
-    A revision carries ``batch_no``, the delivery that touched the window last
-    (deliveries arrive in ascending ``batch_no``).
-    """
-    candles = stream_candles(trades, extra_aggs=[F.max("batch_no").alias("batch_no")], extra_cols=["batch_no"])
+
+def start_candle_revisions(trades: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Log every candle that a delivery touched, as it stood after that delivery."""
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        revisions = _candles(advance(batch, batch_id, f"{checkpoint}/candles").revisions(), "delivery")
+        rows = revisions.withColumn("batch_no", F.col("delivery").cast("int")).drop("delivery")
+        rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    writer = candles.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(with_delivery(trades), log, checkpoint, trigger)

@@ -1,75 +1,25 @@
-"""Side output of the candle streams: the trades the watermark drops.
-
-Spark drops late rows inside the stateful aggregate without a trace, so this
-query applies the same rule on its own and writes the rows it drops.  A small
-ledger in the checkpoint folder keeps, per batch, the greatest event time seen
-so far; batch ``k`` treats rows at or before the ledger value of batch
-``k - 2`` minus the delay as late, which is the watermark the candle streams
-use for late rows.  Only one number per batch reaches the Spark driver.
-"""
+"""Side output of the candle streams: the trades that come too late to count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
-
-DELAY_SECONDS = 60
 
-
-def _ledger_value(spark: SparkSession, ledger: str, batch_id: int):
-    if batch_id < 0:
-        return None
-    try:
-        rows = spark.read.parquet(f"{ledger}/batch_id={batch_id}").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["max_ms"] if rows else None
+from kandela.functions.times import millis_to_ts
+from kandela.streaming.candles import with_delivery
+from kandela.streaming.deliveries import DELAY_SECONDS, mark_deliveries, with_lateness
 
 
 def start_late_trades(trades: DataFrame, out_path: str, checkpoint: str, delay_seconds: int = DELAY_SECONDS,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Write each batch's late rows, with the watermark that dropped them."""
-    ledger = f"{checkpoint}/ledger"
-    # Ledger values this process wrote or read; files are read only after a restart.
-    known: dict[int, int | None] = {}
-
-    def ledger_value(spark: SparkSession, batch_id: int):
-        if batch_id < 0:
-            return None
-        if batch_id not in known:
-            known[batch_id] = _ledger_value(spark, ledger, batch_id)
-        return known[batch_id]
+    """Write each micro-batch's late rows, with the time up to which their delivery was late."""
+    columns = list(trades.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sec_ms = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(1000))
-        timed = batch.withColumn("_ms", sec_ms)
-        cols = list(batch.columns)
-        seen = ledger_value(spark, batch_id - 2)
-        out = f"{out_path}/batch_id={batch_id}"
-        if seen is None:
-            batch_max = timed.agg(F.max("_ms").alias("m")).collect()[0]["m"]
-            timed.where(F.lit(False)).select(*cols, F.lit(None).cast("timestamp").alias("watermark")) \
-                .write.mode("overwrite").parquet(out)
-        else:
-            # The batch's greatest time is observed while the late rows are written.
-            mark_ms = seen - delay_seconds * 1000
-            seen_max = Observation(f"late-{batch_id}")
-            late = timed.observe(seen_max, F.max("_ms").alias("m")).where(
-                F.col("_ms").isNotNull() & (F.col("_ms") <= F.lit(mark_ms))
-            )
-            late.select(*cols, F.timestamp_millis(F.lit(mark_ms)).alias("watermark")).write.mode(
-                "overwrite"
-            ).parquet(out)
-            batch_max = seen_max.get["m"]
-        prev = ledger_value(spark, batch_id - 1)
-        running = max([v for v in (prev, batch_max) if v is not None], default=None)
-        spark.createDataFrame([(running,)], "max_ms bigint").write.mode("overwrite").parquet(
-            f"{ledger}/batch_id={batch_id}"
-        )
-        known[batch_id] = running
+        marks = mark_deliveries(batch, batch_id, f"{checkpoint}/deliveries", delay_seconds)
+        late = with_lateness(batch, marks).where("late")
+        late.select(*columns, millis_to_ts(F.col("late_ms")).alias("watermark")).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = with_delivery(trades).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -201,9 +201,9 @@ def test_backfill_rerun_leaves_same_documents(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     store = CandleStore(run_dir(spark, "backfill-rerun"))
     trades = read_trades(spark, tables)
-    backfill(spark, trades, store, "idx", segment=1)
+    backfill(trades, store, "idx")
     first = sorted(tuple(r) for r in store.read(spark, "idx").collect())
-    backfill(spark, trades, store, "idx", segment=2)
+    backfill(trades, store, "idx")
     second = sorted(tuple(r) for r in store.read(spark, "idx").collect())
     assert first == second
     assert len(second) == C.candles_1m(spark, tables).count()

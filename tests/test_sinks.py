@@ -23,11 +23,11 @@ M0 = dt.datetime(2023, 5, 1)
 
 def test_store_segments_upsert_and_compact(spark):
     store = CandleStore(run_dir(spark, "store-test"))
-    store.write_segment(_docs(spark, [("a", "X", M0, 1.0, 1, "2023-05-01T00:00:05Z"),
-                                      ("b", "X", M0, 2.0, 1, "2023-05-01T00:00:07Z")]), "idx", 0)
-    store.write_segment(_docs(spark, [("a", "X", M0, 3.0, 2, "2023-05-01T00:00:05Z")]), "idx", 1)
-    # A retried segment replaces its own rows.
-    store.write_segment(_docs(spark, [("a", "X", M0, 4.0, 3, "2023-05-01T00:00:05Z")]), "idx", 1)
+    store.write(_docs(spark, [("a", "X", M0, 1.0, 1, "2023-05-01T00:00:05Z"),
+                                      ("b", "X", M0, 2.0, 1, "2023-05-01T00:00:07Z")]), "idx")
+    store.write(_docs(spark, [("a", "X", M0, 3.0, 2, "2023-05-01T00:00:05Z")]), "idx")
+    # The latest write counts, also that of a retry.
+    store.write(_docs(spark, [("a", "X", M0, 4.0, 3, "2023-05-01T00:00:05Z")]), "idx")
     current = {r.doc_id: r.open for r in store.read(spark, "idx").collect()}
     assert current == {"a": 4.0, "b": 2.0}
     store.compact(spark, "idx", "idx-compact")
