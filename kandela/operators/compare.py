@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandela.functions.times import MS_PER_MINUTE, floor_to_ms, millis_to_ts
 
 
+def close_to(a: Column, b: Column, rel_tol: float = 1e-9) -> Column:
+    """Whether two numbers are equal within ``rel_tol``; null equals only null."""
+    near = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+    return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+
 def candle_diff(live: DataFrame, batch: DataFrame, late: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Minutes where live and batch candles differ in trades or volume.
 
@@ -29,13 +35,9 @@ def candle_diff(live: DataFrame, batch: DataFrame, late: DataFrame, rel_tol: flo
     )
     both = lv.join(bt, key, "full_outer")
     lvol, bvol = F.col("live_volume"), F.col("batch_volume")
-    vol_equal = lvol.eqNullSafe(bvol) | (
-        lvol.isNotNull() & bvol.isNotNull()
-        & (F.abs(lvol - bvol) <= F.lit(rel_tol) * F.greatest(F.abs(lvol), F.abs(bvol)))
-    )
     differs = (
         F.col("_l").isNull() | F.col("_b").isNull()
-        | ~F.col("live_trades").eqNullSafe(F.col("batch_trades")) | ~vol_equal
+        | ~F.col("live_trades").eqNullSafe(F.col("batch_trades")) | ~close_to(lvol, bvol, rel_tol)
     )
     return (
         both.where(differs)
@@ -43,3 +45,34 @@ def candle_diff(live: DataFrame, batch: DataFrame, late: DataFrame, rel_tol: flo
         .select(*key, "live_trades", "batch_trades", "live_volume", "batch_volume",
                 F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
     )
+
+
+_PRICES = ["open", "high", "low", "close"]
+_VALUES = [*_PRICES, "volume"]
+
+
+def store_drift(docs: DataFrame, rebuilt: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Where the latest documents of each store index differ from rebuilt candles.
+
+    ``docs`` has ``index_name``, ``symbol``, ``window_start``, ``batch_id`` and
+    the candle values; documents without a window start are left out, and of a
+    minute's revisions only those with the greatest ``batch_id`` count.
+    ``state`` is ``changed``, ``no_trades`` for a document without a rebuilt
+    candle, or ``missing`` for a rebuilt minute that an index lacks although it
+    holds the instrument.
+    """
+    key = ["index_name", "symbol", "window_start"]
+    latest = F.max("batch_id").over(Window.partitionBy(*key))
+    stored = (
+        docs.where(F.col("window_start").isNotNull()).withColumn("_latest", latest)
+        .where(F.col("batch_id").eqNullSafe(F.col("_latest")))
+        .select(*key, *[F.col(c).alias(f"store_{c}") for c in _VALUES], F.lit(True).alias("_stored"))
+    )
+    answered = stored.select("index_name", "symbol").distinct()
+    expected = rebuilt.join(answered, "symbol").select(*key, *[F.col(c).alias(f"trade_{c}") for c in _VALUES], F.lit(True).alias("_rebuilt"))
+    same = close_to(F.col("store_volume"), F.col("trade_volume"), rel_tol)
+    for c in _PRICES:
+        same = same & F.col(f"store_{c}").eqNullSafe(F.col(f"trade_{c}"))
+    state = F.when(F.col("_stored").isNull(), "missing").when(F.col("_rebuilt").isNull(), "no_trades").when(~same, "changed")
+    return (stored.join(expected, key, "full_outer").withColumn("state", state).where(F.col("state").isNotNull())
+            .select(*key, "state", *[f"store_{c}" for c in _VALUES], *[f"trade_{c}" for c in _VALUES]))

@@ -3,14 +3,15 @@
 ``earliest(df, n)`` returns the first ``n`` rows in (time, id) order with a
 1-based rank.  It proceeds in three steps:
 
-1. Find the cut-off time: count rows per day, then per minute of the cut-off
-   day, then per millisecond of the cut-off minute.  Each histogram is a small
-   aggregate, and the later ones read only a pushed-down time range.
+1. Find the cut-off time: count rows in some thousand equal buckets between
+   the least and the greatest time, then again inside the cut-off bucket, down
+   to single milliseconds.  Each histogram is a small aggregate whatever the
+   times are, and the later ones read only a pushed-down time range.
 2. Keep only rows at or before the cut-off: about ``n`` rows plus the ties at
    the cut-off millisecond, whatever the table size.
 3. Rank them with a range-partitioned sort: each partition is sorted, its row
    count is known, and a row's rank is the rows of earlier partitions plus its
-   position.  The sorted candidates are checkpointed to the shared folder so
+   position.  Rows equal in the order are spread by their row number.  The sorted candidates are checkpointed to the shared folder so
    counts and positions come from the same partitioning, also after a lost
    executor.
 """
@@ -20,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kandela.functions.times import MS_PER_DAY, MS_PER_MINUTE, floor_to_ms
+from kandela.functions.times import floor_to_ms
 from kandela.workspace import shared_dir
 
-_LEVELS = (MS_PER_DAY, MS_PER_MINUTE, 1)
+_BUCKETS = 4096
+_LEAST = -(2**63)
 
 
 def _cutoff_time(df: DataFrame, time_col: str, n: int) -> int | None:
@@ -32,23 +34,23 @@ def _cutoff_time(df: DataFrame, time_col: str, n: int) -> int | None:
     None when the table holds fewer than ``n`` rows with a time.
     """
     t = F.col(time_col)
-    lo, hi, before = None, None, 0
-    for width in _LEVELS:
-        q = df.where(t.isNotNull())
-        if lo is not None:
-            q = q.where((t >= F.lit(lo)) & (t < F.lit(hi)))
-        hist = q.groupBy(floor_to_ms(t, width).alias("b")).count().orderBy("b").collect()
-        acc = before
-        chosen = None
+    low, high = df.agg(F.min(t), F.max(t)).first()
+    before = 0
+    while low is not None:
+        width = (high - low) // _BUCKETS + 1
+        hist = df.where(t.between(low, high)).groupBy(floor_to_ms(t, width).alias("b")).count().orderBy("b").collect()
         for row in hist:
-            if acc + row["count"] >= n:
-                chosen = row["b"]
+            if before + row["count"] >= n:
                 break
-            acc += row["count"]
-        if chosen is None:
+            before += row["count"]
+        else:
             return None
-        lo, hi, before = chosen, chosen + width, acc
-    return lo
+        # The lowest bucket of all has no start in 64 bits.
+        start = _LEAST if row["b"] is None else row["b"]
+        if width == 1:
+            return start
+        low, high = max(low, start), min(high, (start // width + 1) * width - 1)
+    return None
 
 
 def rank_rows(df: DataFrame, order: list[Column], partitions: int | None = None,
@@ -57,7 +59,8 @@ def rank_rows(df: DataFrame, order: list[Column], partitions: int | None = None,
     spark = df.sparkSession
     shared_dir(spark)
     nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
+    order = [*order, F.col("_row")]
+    ordered = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(nparts, *order).sortWithinPartitions(*order)
     ordered = ordered.checkpoint(eager=True)
     positioned = ordered.select(
         "*",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 RULES = ["null_id", "null_time", "null_price", "bad_price", "null_quantity", "bad_quantity"]
 
 
-def _finite_positive(c: Column) -> Column:
+def finite_positive(c: Column) -> Column:
     return ~F.isnan(c) & (c != F.lit(float("inf"))) & (c > 0)
 
 
@@ -24,9 +24,9 @@ def rule_reason() -> Column:
         F.when(F.col("trade_id").isNull(), "null_id")
         .when(F.col("time_ms").isNull(), "null_time")
         .when(F.col("price").isNull(), "null_price")
-        .when(~_finite_positive(F.col("price")), "bad_price")
+        .when(~finite_positive(F.col("price")), "bad_price")
         .when(F.col("quantity").isNull(), "null_quantity")
-        .when(~_finite_positive(F.col("quantity")), "bad_quantity")
+        .when(~finite_positive(F.col("quantity")), "bad_quantity")
     )
 
 

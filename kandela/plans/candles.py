@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kandela.operators.candles import calendar_day_candles, candles, with_iso_times
+from kandela.operators.indicators import closes, indicators
 from kandela.operators.store_ops import CANDLE_DOC_COLUMNS, doc_id, merge_candles
 from kandela.sinks.store import CandleStore
 from kandela.sources.trades import read_table, read_trades
@@ -32,6 +33,11 @@ def candles_1d_warsaw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar_day_candles(read_trades(spark, tables_dir), "Europe/Warsaw", by=["symbol"])
 
 
+def candle_indicators_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages, Bollinger bands and relative strength from hourly closes."""
+    return indicators(closes(read_trades(spark, tables_dir), "1 hour"))
+
+
 def candle_documents(candles_df: DataFrame) -> DataFrame:
     """Candles as store documents: ISO text times and a ``doc_id`` per (symbol, minute)."""
     docs = with_iso_times(candles_df)

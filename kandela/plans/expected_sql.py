@@ -282,3 +282,66 @@ WHERE value IS NULL OR NOT obj OR time_ms IS NULL OR price IS NULL"""
 
 # One-minute candles per key from every record.
 TOPIC_CANDLES_SQL = _fixed_candles(f"(WITH {_RECORDS} SELECT * FROM rec)", 60_000)
+
+
+_PRICED = "isfinite(price) AND price > 0"
+
+# Trades more than twice or less than half the day's median price.
+PRICE_SPIKES_SQL = f"""
+WITH priced AS (
+  SELECT *, time_ms - {_pmod("time_ms", 86_400_000)} AS day FROM trades WHERE time_ms IS NOT NULL AND {_PRICED}),
+medians AS (SELECT symbol, day, median(price) AS median_price FROM priced GROUP BY ALL)
+SELECT trade_id, symbol, price, quantity, base_quantity, time_ms, is_buyer_maker, is_best_match, batch_no, median_price,
+       {_ts("time_ms - " + _pmod("time_ms", 60_000))} AS window_start
+FROM priced JOIN medians USING (symbol, day)
+WHERE price > 2 * median_price OR price < median_price / 2"""
+
+# Market orders joined from their distinct fills.
+TAKER_ORDERS_SQL = f"""
+WITH fills AS (
+  SELECT DISTINCT * EXCLUDE (batch_no) FROM trades
+  WHERE time_ms IS NOT NULL AND is_buyer_maker IS NOT NULL AND {_PRICED} AND isfinite(quantity) AND quantity > 0)
+SELECT symbol, time_ms, if(is_buyer_maker, 'sell', 'buy') AS side, count(*) AS fills, sum(quantity) AS quantity,
+       sum(price * quantity) / sum(quantity) AS avg_price, min(price) AS low_price, max(price) AS high_price,
+       min(trade_id) AS first_trade_id, max(trade_id) AS last_trade_id
+FROM fills GROUP BY symbol, time_ms, is_buyer_maker"""
+
+# Chart overlays from hourly closes; the greatest of tied prices closes an hour.
+INDICATORS_SQL = f"""
+WITH closes AS (
+  SELECT symbol, s, last(price ORDER BY time_ms, trade_id NULLS LAST, price NULLS FIRST) AS close
+  FROM (SELECT *, time_ms - {_pmod("time_ms", 3_600_000)} AS s FROM trades WHERE time_ms IS NOT NULL) GROUP BY symbol, s),
+moves AS (
+  SELECT *, close - lag(close) OVER w AS change, row_number() OVER w AS n, list(close) OVER w AS history
+  FROM closes WHERE isfinite(close) WINDOW w AS (PARTITION BY symbol ORDER BY s)),
+sums AS (
+  SELECT *, avg(close) OVER w20 AS mean, stddev_pop(close) OVER w20 AS deviation,
+         sum(greatest(change, 0)) OVER w14 AS rises, sum(greatest(-change, 0)) OVER w14 AS falls
+  FROM moves
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY s ROWS 19 PRECEDING), w14 AS (PARTITION BY symbol ORDER BY s ROWS 13 PRECEDING))
+SELECT symbol, {_ts("s")} AS window_start, close,
+       CASE WHEN n >= 20 THEN mean END AS sma_20,
+       CASE WHEN n >= 20 THEN mean - 2 * deviation END AS band_low,
+       CASE WHEN n >= 20 THEN mean + 2 * deviation END AS band_high,
+       CASE WHEN n >= 15 AND rises + falls > 0 THEN 100 * rises / (rises + falls) END AS rsi_14,
+       list_reduce(history, lambda before, price: before + 2 / 13 * (price - before)) AS ema_12,
+       list_reduce(history, lambda before, price: before + 2 / 27 * (price - before)) AS ema_26
+FROM sums"""
+
+# Store documents that differ from the candles of all trades, and minutes a store index lacks.
+STORE_DRIFT_SQL = f"""
+WITH docs AS (
+  SELECT *, "window"."start" AT TIME ZONE 'UTC' AS window_start FROM stored_candles WHERE "window"."start" IS NOT NULL),
+latest AS (
+  SELECT * FROM docs QUALIFY rank() OVER (PARTITION BY index_name, symbol, window_start ORDER BY batch_id DESC NULLS LAST) = 1),
+rebuilt AS ({ONE_MINUTE_CANDLES_SQL}),
+expected AS (SELECT index_name, r.* FROM rebuilt r JOIN (SELECT DISTINCT index_name, symbol FROM latest) USING (symbol))
+SELECT index_name, symbol, window_start,
+       CASE WHEN d.index_name IS NULL THEN 'missing' WHEN e.index_name IS NULL THEN 'no_trades' ELSE 'changed' END AS state,
+       d.open AS store_open, d.high AS store_high, d.low AS store_low, d.close AS store_close, d.volume AS store_volume,
+       e.open AS trade_open, e.high AS trade_high, e.low AS trade_low, e.close AS trade_close, e.volume AS trade_volume
+FROM latest d FULL JOIN expected e USING (index_name, symbol, window_start)
+WHERE d.index_name IS NULL OR e.index_name IS NULL
+   OR (d.open, d.high, d.low, d.close) IS DISTINCT FROM (e.open, e.high, e.low, e.close)
+   OR (d.volume IS NULL) <> (e.volume IS NULL)
+   OR abs(d.volume - e.volume) > 1e-9 * greatest(abs(d.volume), abs(e.volume))"""

@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kandela.operators.candles import candles
 from kandela.operators.charts import daily_buckets, in_range, minute_buckets, series
+from kandela.operators.compare import store_drift
 from kandela.operators.store_ops import compact_latest, duplicate_minutes, invalid_docs
-from kandela.sources.store import scan_docs
-from kandela.sources.trades import read_table
+from kandela.sources.store import opened_near, scan_docs
+from kandela.sources.trades import read_table, read_trades
 from kandela.workspace import run_dir
 
 # The dashboard's default view: a time range of open times and a context filter.
@@ -27,7 +29,7 @@ def candle_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored candles opened in the dashboard range that pass its context filter."""
     return in_range(
-        candle_store_scan(spark, tables_dir),
+        scan_docs(opened_near(read_table(spark, tables_dir, "candle_docs"), RANGE_START, RANGE_END)),
         start=RANGE_START,
         end=RANGE_END,
         predicate=F.col("trades") >= MIN_TRADES,
@@ -59,7 +61,8 @@ def compact_candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     compacted = compact_latest(candle_store_scan(spark, tables_dir))
     path = f"{run_dir(spark, 'compact_candle_revisions')}/store"
     compacted.write.mode("overwrite").partitionBy("index_name").parquet(path)
-    back = spark.read.parquet(path)
+    # With the schema given, an index named like a number stays text.
+    back = spark.read.schema(compacted.schema).parquet(path)
     return back.select(*compacted.columns)
 
 
@@ -71,3 +74,8 @@ def duplicate_candle_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_candle_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored documents breaking candle rules, with every rule broken."""
     return invalid_docs(candle_store_scan(spark, tables_dir))
+
+
+def store_candles_vs_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes at which a store index differs from the candles rebuilt from all trades."""
+    return store_drift(scan_docs(read_table(spark, tables_dir, "stored_candles")), candles(read_trades(spark, tables_dir), "1 minute"))

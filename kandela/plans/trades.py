@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from kandela.functions.times import iso_text, millis_to_ts, parse_iso_instant, seconds_ts
 from kandela.operators.candles import candles
 from kandela.operators.dedup import dedup_first_delivery
+from kandela.operators import orders, spikes
+from kandela.operators.history import consolidate
+from kandela.operators.messages import decode
 from kandela.operators.ranking import earliest
 from kandela.operators.quality import feed_quality_daily
 from kandela.operators.validate import with_reason
@@ -19,6 +22,8 @@ from kandela.workspace import run_dir
 
 # The publishers' cap on the number of trades fed to the topic.
 PUBLISH_CAP = 500_000
+# The archive export holds this instrument only and does not name it.
+ARCHIVE_SYMBOL = "ZORB-USDQ"
 
 
 def ingest_csv_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -97,3 +102,25 @@ def earliest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instrument and UTC trade date: rows, quarantined, repeated, delayed rows."""
     return feed_quality_daily(read_trades(spark, tables_dir))
+
+
+def price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced more than twice or less than half the day's median, with the minute they spoil."""
+    return spikes.price_spikes(read_trades(spark, tables_dir))
+
+
+def taker_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market orders behind the trades, joined from their fills."""
+    return orders.taker_orders(read_trades(spark, tables_dir))
+
+
+def consolidate_trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one clean history of all trades in the table, exports, archive and topic."""
+    exported, _ = parse_trade_lines(read_table(spark, tables_dir, "trade_csv"))
+    history = consolidate({
+        "trades": read_trades(spark, tables_dir),
+        "csv": exported.withColumn("symbol", symbol_from_file_name(F.col("file_name"))),
+        "archive": normalize_trade_archive(spark, tables_dir).withColumn("symbol", F.lit(ARCHIVE_SYMBOL)),
+        "topic": decode(read_table(spark, tables_dir, "trade_messages")),
+    })
+    return spark.read.parquet(write_table(history, f"{run_dir(spark, 'consolidate_trade_history')}/trades"))

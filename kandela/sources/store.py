@@ -9,6 +9,7 @@ parsed into instants (null when unreadable).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +98,18 @@ def read_store(spark: SparkSession, index_paths: dict[str, str], fmt: str = "par
     return out
 
 
+def opened_near(docs: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Documents whose ``open_time`` text may name an instant in ``[start, end)``.
+
+    The text is compared by its date, so the filter reaches the scan.  An offset
+    of up to 18 hours moves the date by at most one day, which the bounds allow
+    for; the exact range is left to the parsed time.
+    """
+    first = start.astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)
+    after = end.astimezone(dt.timezone.utc).date() + dt.timedelta(days=2)
+    return docs.where((F.col("open_time") >= first.isoformat()) & (F.col("open_time") < after.isoformat()))
+
+
 def scan_docs(docs: DataFrame, index_names: Sequence[str] | None = None) -> DataFrame:
     """Flatten a table of documents of many indices, optionally only some indices."""
     if index_names is not None:

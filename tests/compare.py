@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trades", "trade_csv", "trade_archive", "trade_messages", "candle_docs"]
+TABLES = ["trades", "trade_csv", "trade_archive", "trade_messages", "candle_docs", "stored_candles"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

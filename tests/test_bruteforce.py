@@ -290,3 +290,27 @@ def test_compaction_keeps_the_latest_revision(spark, data_root, folder):
     for r in got:
         k = (r.index_name, r.symbol, r.window_start)
         assert (r.batch_id is not None, r.batch_id or 0, r.trades is not None, r.trades or 0) == best[k]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_consolidated_history_matches_python(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    fields = ["trade_id", "price", "quantity", "base_quantity", "time_ms", "is_buyer_maker", "is_best_match"]
+    sources = {
+        "trades": _table(data_root, folder, "trades"),
+        "csv": [r.asDict() | {"symbol": r.file_name.split("-trades-")[0]} for r in T.ingest_trade_csv(spark, tables).collect()],
+        "archive": [r.asDict() | {"symbol": "ZORBUSDQ"} for r in T.normalize_trade_archive(spark, tables).collect()],
+        "topic": [r.asDict() for r in M.decode_messages(spark, tables).collect()],
+    }
+    held = {}
+    for rank, (name, rows) in enumerate(sources.items()):
+        for r in rows:
+            numbers = [r["price"], r["quantity"]]
+            if r["trade_id"] is None or r["time_ms"] is None or any(x is None or not 0 < x < math.inf for x in numbers):
+                continue
+            order = [rank] + [(r[f] is None, r[f] or 0) for f in ["time_ms", *fields[1:4], *fields[5:]]]
+            held.setdefault((r["symbol"].replace("-", ""), r["trade_id"]), []).append((order, name, [r[f] for f in fields[1:]]))
+    want = {k: (*min(v, key=lambda x: x[0])[2], [n for n in sources if n in {x[1] for x in v}], len(v)) for k, v in held.items()}
+    got = T.consolidate_trade_history(spark, tables).collect()
+    assert len(got) == len(want)
+    assert {(r.symbol, r.trade_id): (*[r[f] for f in fields[1:]], r.sources, r.copies) for r in got} == want

@@ -33,6 +33,9 @@ CASES = [
     ("decode_messages", M.decode_messages, R.DECODED_MESSAGES_SQL),
     ("undecodable_messages", M.undecodable_messages, R.UNDECODABLE_MESSAGES_SQL),
     ("topic_candles_1m", M.topic_candles_1m, R.TOPIC_CANDLES_SQL),
+    ("price_spikes", T.price_spikes, R.PRICE_SPIKES_SQL),
+    ("taker_orders", T.taker_orders, R.TAKER_ORDERS_SQL),
+    ("candle_indicators_1h", C.candle_indicators_1h, R.INDICATORS_SQL),
 ]
 
 
@@ -132,3 +135,23 @@ def test_upsert_merge_matches_sql(spark, data_root, folder):
     want = duck(tables, R.UPSERT_STORE_SQL)
     cols = [c for c in got.columns if c not in ("open", "close")]
     assert_same_rows(got, want, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_drift_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    # Where one trade id has several prices, any of them may open or close the rebuilt minute.
+    undecided = duck(tables, f"""
+        SELECT DISTINCT symbol, make_timestamp(({_MS.format(w=60000)}) * 1000) AS window_start
+        FROM (SELECT symbol, time_ms FROM trades WHERE time_ms IS NOT NULL
+              GROUP BY symbol, time_ms, trade_id HAVING count(DISTINCT coalesce(price, -1)) > 1)""")
+    undecided = set(zip(undecided["symbol"], undecided["window_start"]))
+
+    def decided(rows):
+        return rows[[key not in undecided for key in zip(rows["symbol"], rows["window_start"])]]
+
+    got = S.store_candles_vs_trades(spark, tables).toPandas()
+    want = duck(tables, R.STORE_DRIFT_SQL)
+    assert list(got.columns) == list(want.columns)
+    assert {"missing", "no_trades", "changed"} == set(got["state"])
+    assert_same_rows(decided(got), decided(want), list(got.columns))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from kandela.operators.charts import daily_buckets, minute_buckets, series
 from kandela.operators.dedup import dedup_first_delivery
-from kandela.operators.ranking import earliest
+from kandela.operators.orders import taker_orders
+from kandela.operators.ranking import earliest, rank_rows
+from kandela.operators.spikes import price_spikes
 from kandela.operators.store_ops import compact_latest, invalid_docs
 from kandela.operators.validate import with_reason
 from kandela.schema import STORE_COLUMNS, TRADES_TABLE_SCHEMA
+from kandela.sources.store import opened_near
 
 
 def _trades(spark, rows):
@@ -159,3 +162,42 @@ def test_chart_data_filters_then_buckets(spark):
     out = chart_data(_docs(spark, rows), start=M0, end=M0 + dt.timedelta(hours=1),
                      predicate=F.col("trades") >= 2).collect()
     assert [(r.bucket, r.direction, r.body_low, r.body_high) for r in out] == [(M0, "up", 1.0, 1.5)]
+
+
+def test_tied_rows_spread_over_ranking_tasks(spark):
+    tied = spark.range(20_000).select(F.lit(5).cast("long").alias("time_ms"), F.lit(1).cast("long").alias("trade_id"))
+    ranked = rank_rows(tied, [F.col("time_ms"), F.col("trade_id")], partitions=4)
+    assert ranked.columns == ["time_ms", "trade_id", "rank"]
+    assert ranked.groupBy(F.spark_partition_id()).count().count() == 4
+    assert sorted(r.rank for r in ranked.collect()) == list(range(1, 20_001))
+
+
+def test_earliest_with_times_in_any_unit(spark):
+    times = [-(2**63), -(2**63) + 1, 2**63 - 1, 0, None, *(1_698_000_000_000_000 + 7_919_000_003 * i for i in range(500))]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "time_ms long, trade_id long")
+    in_order = sorted((t, i) for i, t in enumerate(times) if t is not None)
+    for n in (1, 3, 250, 503):
+        assert [(r.time_ms, r.trade_id) for r in earliest(rows, n).orderBy("rank").collect()] == in_order[:n]
+
+
+def test_open_time_filter_keeps_every_offset(spark):
+    start, end = dt.datetime(2023, 10, 28, tzinfo=dt.timezone.utc), dt.datetime(2023, 10, 31, tzinfo=dt.timezone.utc)
+    inside = ["2023-10-27T06:00:00.000-1800", "2023-10-28T00:00:00Z", "2023-10-31T17:59:59.999+1800"]
+    outside = ["2023-10-26T23:59:59Z", "2023-11-02T00:00:00Z", None]
+    docs = spark.createDataFrame([(t,) for t in inside + outside], "open_time string")
+    assert [r.open_time for r in opened_near(docs, start, end).collect()] == inside
+
+
+def test_price_spikes_bounds(spark):
+    prices = [10.0, 10.0, 10.0, 20.0, 20.1, 5.0, 4.9, float("inf"), float("nan"), 0.0, None]
+    rows = spark.createDataFrame([(i, "A", p, 60_001) for i, p in enumerate(prices)], "trade_id long, symbol string, price double, time_ms long")
+    found = price_spikes(rows).orderBy("price").collect()
+    assert [(r.price, r.median_price) for r in found] == [(4.9, 10.0), (20.1, 10.0)]
+
+
+def test_taker_orders_count_redelivered_fills_once(spark):
+    fills = [(1, "A", 10.0, 1.0, 5, True, 0), (1, "A", 10.0, 1.0, 5, True, 3), (2, "A", 13.0, 2.0, 5, True, 0), (3, "A", 9.0, 1.0, 5, False, 0),
+             (4, "A", 9.0, 0.0, 5, False, 0), (5, "A", 9.0, 1.0, None, False, 0), (None, "B", 9.0, 1.0, 5, False, 0)]
+    rows = spark.createDataFrame(fills, "trade_id long, symbol string, price double, quantity double, time_ms long, is_buyer_maker boolean, batch_no int")
+    found = {(r.symbol, r.side): (r.fills, r.avg_price, r.first_trade_id, r.last_trade_id) for r in taker_orders(rows).collect()}
+    assert found == {("A", "sell"): (2, 12.0, 1, 2), ("A", "buy"): (1, 9.0, 3, 3), ("B", "buy"): (1, 9.0, None, None)}

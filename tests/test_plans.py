@@ -15,6 +15,8 @@ from kandela.schema import TRADES_TABLE_SCHEMA
 
 
 def _plan(df):
+    # Long filter lists are cut off by default.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -34,6 +36,7 @@ def test_minute_candles_plan(spark, data_root):
 def test_context_filter_reaches_the_scan(spark, data_root):
     plan = _plan(S.candles_in_range(spark, os.path.join(data_root, "sf0.01")))
     assert "GreaterThanOrEqual(trades,2)" in plan
+    assert "GreaterThanOrEqual(open_time,2023-10-27)" in plan and "LessThan(open_time,2023-11-02)" in plan
 
 
 @pytest.mark.parametrize(
