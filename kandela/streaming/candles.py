@@ -81,7 +81,8 @@ def advance(batch: DataFrame, batch_id: int, state: str, delay_seconds: int = DE
     return found
 
 
-def _start(trades: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_batches(trades: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Pass each micro-batch to ``handle``; by default take in what has arrived and stop."""
     writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -106,7 +107,7 @@ def start_final_candles(trades: DataFrame, out_path: str, checkpoint: str, trigg
         closing = merged.where((end > now.closed_ms) & (end <= now.closing_ms))
         _candles(closing).write.mode("overwrite").parquet(f"{out_path}/closing/batch_id={batch_id}")
 
-    return _start(with_delivery(trades), write, checkpoint, trigger)
+    return start_batches(with_delivery(trades), write, checkpoint, trigger)
 
 
 def read_final_candles(spark: SparkSession, out_path: str) -> DataFrame:
@@ -129,7 +130,7 @@ def start_live_candles(trades: DataFrame, store: CandleStore, index: str, checkp
         touched = advance(batch, batch_id, f"{checkpoint}/candles").merged().where("touched")
         store.write(candle_documents(_candles(touched)), index)
 
-    return _start(trades, upsert, checkpoint, trigger)
+    return start_batches(trades, upsert, checkpoint, trigger)
 
 
 def round_trip(trades: DataFrame) -> DataFrame:
@@ -145,4 +146,4 @@ def start_candle_revisions(trades: DataFrame, log_path: str, checkpoint: str, tr
         rows = revisions.withColumn("batch_no", F.col("delivery").cast("int")).drop("delivery")
         rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    return _start(with_delivery(trades), log, checkpoint, trigger)
+    return start_batches(with_delivery(trades), log, checkpoint, trigger)
