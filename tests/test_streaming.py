@@ -8,6 +8,7 @@ from kandela.sinks.store import CandleStore
 from kandela.sources.trades import stream_trade_files
 from kandela.plans.candles import backfill
 from kandela.schema import TRADES_TABLE_SCHEMA
+from kandela.streaming.alerts import read_price_alerts, start_price_alerts
 from kandela.streaming.candles import read_final_candles, start_candle_revisions, start_final_candles, start_live_candles, with_delivery
 from kandela.streaming.late import start_late_trades
 from kandela.workspace import run_dir
@@ -76,3 +77,21 @@ def test_times_beyond_timestamps_do_not_stop_a_stream(spark):
     log = spark.read.parquet(f"{work}/log").collect()
     assert sum(r.trades for r in log) == 4
     assert sum(r.trades for r in log if r.window_start is None) == 3
+
+
+@pytest.mark.parametrize("legs", [[0, 1, 2, 3, 4], [0, 4]])
+def test_price_alerts_follow_the_settled_close(spark, legs):
+    work = run_dir(spark, "streaming-test")
+    # (delivery, (second, price)): the third delivery changes a close that had already raised an alert.
+    trades = [(0, [(30, 100.0)]), (1, [(70, 110.0), (190, 110.5)]), (2, [(100, 100.5)]), (3, [(400, 50.0), (900, 60.0)])]
+    for first, stop in zip(legs, legs[1:]):
+        for batch_no, fills in trades[first:stop]:
+            rows = [(i, "X", price, 1.0, 1.0, s * 1000, True, True, batch_no) for i, (s, price) in enumerate(fills)]
+            spark.createDataFrame(rows, TRADES_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/trades")
+        start_price_alerts(stream_trade_files(spark, f"{work}/trades"), f"{work}/alerts", f"{work}/c").awaitTermination()
+        if stop == 2:
+            assert [r.close for r in read_price_alerts(spark, f"{work}/alerts").collect()] == [110.0]
+        if stop == 3:
+            assert read_price_alerts(spark, f"{work}/alerts").count() == 0
+    found = read_price_alerts(spark, f"{work}/alerts").orderBy("window_start").collect()
+    assert [(r.window_start.minute, r.previous_start.minute, r.close, r.previous_close) for r in found] == [(3, 1, 110.5, 100.5), (6, 3, 50.0, 110.5)]
