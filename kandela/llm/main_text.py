@@ -31,7 +31,11 @@ from pyspark.sql import functions as F
 from kandela.llm.frames import map_columns
 from kandela.llm.labelled_pages import LABELLED_PAGES
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: Elements without markup inside: whatever they hold, only their own end tag ends them.
+_RAW_TEXT = "|".join(
+    rf"""(?i:<{name}(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z))"""
+    for name in ("script", "style", "title", "noscript", "iframe"))
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|{_RAW_TEXT}|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|data-content)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 _UNSEEN = {"script", "style", "title", "noscript", "template", "iframe", "svg"}

@@ -182,6 +182,15 @@ def test_main_text(spark):
     assert found[2] == found[3] == "" and len(found) == 6
 
 
+@pytest.mark.parametrize("raw", [
+    "<script>for(i=0;i<n;i++){f(i);}</script>", "<SCRIPT async>a = '<!--'; b = i<n</Script >", "<style>p::before{content:'<b'}</style>",
+    "<template><script>i<n</script></template>",
+])
+def test_text_after_scripts_is_kept(raw):
+    page = f"<body>{raw}<article><h1>Title</h1><p>First line</p>{raw}<p>Second line</p></article></body>"
+    assert main_text.extract([page], main_text.train(LABELLED_PAGES), {}) == ["Title\n\nFirst line\n\nSecond line"]
+
+
 def test_messages_give_exact_marginals():
     import itertools
 
