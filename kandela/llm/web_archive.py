@@ -11,8 +11,11 @@ merges its parts of the runs with a loser tree.  The ranges include time and id,
 so a URL with very many captures spreads over several tasks.
 
 A null page has an empty payload.  A page without a URL is filed under
-``urn:page:<page_id>``; line breaks in URLs are removed.  Page ids should be
-unique and not null.
+``urn:page:<page_id>``; line breaks in URLs are removed.
+
+Every row has a record of its own, also if its page id is null or repeated.  Of
+equal contents under one page id, the one with the last URL is the response.  A
+null page id is written as ``unknown`` and is null again in the index.
 """
 
 from __future__ import annotations
@@ -45,30 +48,51 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*digits)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _records(rows: DataFrame, kind: str, record_id: Column, time: str, body: Column, refers: Column) -> DataFrame:
+    """WARC records of rows with ``uri``, ``digest`` and the payload's ``bytes``."""
+    http = F.concat(F.lit(_END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])), F.col("bytes"), F.lit(_END * 2))
+    record = F.concat(
+        F.lit(f"WARC/1.0{_END}WARC-Type: {kind}{_END}WARC-Record-ID: <"), record_id, F.lit(">" + _END + "WARC-Target-URI: "), F.col("uri"),
+        F.lit(f"{_END}WARC-Date: {time}{_END}"), refers, F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.lit(f"{_END}Content-Type: application/http; msgtype=response{_END}Content-Length: "), F.octet_length("block"), F.lit(_END * 2), F.col("block"))
+    return rows.withColumn("block", F.concat(http, body)).select(record.alias("value"))
+
+
+def _urn(page_id: str) -> Column:
+    return F.concat(F.lit("urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("unknown")))
+
+
 def write_archives(pages: DataFrame, path: str, captured: datetime, records_per_file: int = 5_000) -> None:
     """Write one record for each row of ``page_id``, ``url`` and ``html``."""
     time = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
-    uri = F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.concat(F.lit("urn:page:"), F.col("page_id")))
-    digests = stored(pages.select("page_id", uri.alias("uri"), sha1_base32(payload.cast("binary")).alias("digest")), "archive-digests")
-    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.max_by("uri", "page_id").alias("original_uri"),
-                                              F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    revisits = stored(digests.join(originals, "digest").where("page_id < original").select("page_id", "original", "original_uri"), "archive-revisits")
-
-    rows = pages.select("page_id", uri.alias("uri"), payload.alias("payload")).join(beside(revisits, 200), "page_id", "left")
-    revisit = F.col("original").isNotNull()
-    http = F.concat(F.lit(_END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])),
-                    F.octet_length("payload"), F.lit(_END * 2))
-    block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
-    refers = F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("original"), F.lit(f">{_END}WARC-Refers-To-Target-URI: "), F.col("original_uri"),
-                      F.lit(f"{_END}WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest{_END}"))
-    record = F.concat(
-        F.lit(f"WARC/1.0{_END}WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
-        F.lit(f"{_END}WARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(f">{_END}WARC-Target-URI: "), F.col("uri"),
-        F.lit(f"{_END}WARC-Date: {time}{_END}"), F.when(revisit, refers).otherwise(F.lit("")),
-        F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.col("payload").cast("binary")),
-        F.lit(f"{_END}Content-Type: application/http; msgtype=response{_END}Content-Length: "), F.octet_length("block"), F.lit(_END * 2), F.col("block"))
-    (rows.withColumn("block", block).select(record.alias("value")).write
+    uri = F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), _urn("page_id"))
+    rows = pages.select("page_id", uri.alias("uri"), payload.alias("payload"), sha1_base32(payload.cast("binary")).alias("digest"),
+                        F.octet_length(payload).alias("bytes"))
+    digests = stored(rows.drop("payload"), "archive-digests")
+    originals = (digests.groupBy("digest").agg(F.max(F.struct("page_id", "uri")).alias("original"), F.count(F.lit(1)).alias("captures"))
+                 .where("captures > 1").drop("captures"))
+    # Rows equal in all of these are interchangeable, so their number is enough.
+    copies = digests.groupBy("page_id", "uri", "digest", "bytes").agg(F.count(F.lit(1)).alias("copies"))
+    shared = stored(copies.join(originals, "digest").withColumn("first", F.struct("page_id", "uri").eqNullSafe(F.col("original"))), "archive-shared")
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        keys = beside(keys.select(F.col("page_id").alias("id"), F.col("uri").alias("at"), F.col("digest").alias("of")), 200)
+        same = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("uri") == F.col("at")) & (F.col("digest") == F.col("of"))
+        return rows.join(keys, same, how)
+
+    responses = among(shared.where("not first or copies > 1"), "left_anti")
+    repeated = shared.where("first and copies > 1")
+    if not repeated.isEmpty():
+        responses = responses.unionByName(among(repeated, "left_semi").dropDuplicates(["digest"]))
+    # One response holds each payload, so its digest makes the record's id unique.
+    response_id = F.concat(_urn("page_id"), F.lit(":"), F.col("digest"))
+    revisits = shared.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("not first or copy > 1")
+    revisit_id = F.concat(_urn("page_id"), F.lit(":"), F.sha1(F.concat("digest", "uri")), F.lit(":"), F.col("copy"))
+    refers = F.concat(F.lit("WARC-Refers-To: <"), _urn("original.page_id"), F.lit(":"), F.col("digest"), F.lit(f">{_END}WARC-Refers-To-Target-URI: "),
+                      F.col("original.uri"), F.lit(f"{_END}WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest{_END}"))
+    records = _records(responses, "response", response_id, time, F.col("payload"), F.lit(""))
+    (records.unionAll(_records(revisits, "revisit", revisit_id, time, F.lit(""), refers)).write
      .option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
 
 
@@ -94,8 +118,14 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.strip("<>").rpartition(":")[2])
+def _page(record_id: str) -> int | None:
+    page = record_id.strip("<>").split(":")[2]
+    return None if page == "unknown" else int(page)
+
+
+def _place(line: tuple) -> tuple:
+    """Where an index line sorts; lines without a page id come first, as Spark orders them."""
+    return (*line[:2], line[2] is not None, line[2] or 0)
 
 
 def read_records(stream: io.BufferedIOBase, archive: str) -> Iterator[tuple]:
@@ -131,7 +161,7 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
                 with gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())) as packed, io.BufferedReader(packed) as stream:
-                    if rows := sorted(read_records(stream, name.as_py()), key=lambda r: r[:3]):
+                    if rows := sorted(read_records(stream, name.as_py()), key=_place):
                         yield _lines(rows)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, INDEX)
@@ -183,7 +213,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 parts.setdefault(row[at], []).append(row)
         # A shuffle may hand over the blocks of a run in any order.
-        keyed = [iter(sorted(((*r[:3], run, i), r) for i, r in enumerate(part))) for run, part in enumerate(parts.values())]
+        keyed = [iter(sorted(((*_place(r), run, i), r) for i, r in enumerate(part))) for run, part in enumerate(parts.values())]
         held = []
         for _, row in LoserTree(keyed):
             held.append(row)

@@ -164,6 +164,19 @@ def test_archives_round_trip(spark):
         assert row.record_type == "response" or row.refers_to == original
 
 
+def test_archives_keep_rows_with_null_and_repeated_page_ids(spark):
+    rows = [(1, "a", "old"), (1, "a", "new"), (2, "b", "new"), (3, "c", "same"), (3, "c", "same"), (3, "c", "same"),
+            (None, "d", "alone"), (None, None, "new"), (None, None, None), (None, None, None)]
+    found = web_archive.capture_index(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    digest = lambda html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+    lines = Counter((r["page_id"], r["url"], r["payload_digest"], r["payload_bytes"]) for r in found)
+    assert lines == Counter((i, u or "urn:page:unknown", digest(h), len(h or "")) for i, u, h in rows)
+    responses = {r["payload_digest"]: r["page_id"] for r in found if r["record_type"] == "response"}
+    assert responses == {digest("old"): 1, digest("new"): 2, digest("same"): 3, digest("alone"): None, digest(""): None}
+    assert sum(r["record_type"] == "response" for r in found) == 5
+    assert all(r["refers_to"] == responses[r["payload_digest"]] for r in found if r["record_type"] == "revisit")
+
+
 def test_loser_tree_merges():
     rng = random.Random(2)
     for runs in range(9):
