@@ -248,6 +248,19 @@ def test_smoothed_probabilities_sum_to_one():
         assert np.exp(model.log_probabilities((history * 64 + np.arange(64)).astype(np.uint32))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_partly_senseless_texts_are_rejected(spark):
+    # The senseless parts are made up for the test.
+    rng = random.Random(6)
+    noise = lambda n: " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(n))
+    good = [prose(rng, rng.randint(100, 400)) for _ in range(200)]
+    partly = [f"{prose(rng, 240)} {noise(100)}" for _ in range(20)]
+    signs = [" ".join(f"{w}%%%" for w in prose(rng, 200).split()) for _ in range(40)]
+    table = spark.createDataFrame([(i, "en", t) for i, t in enumerate([*good, *partly, *signs])], "doc_id long, lang string, text string")
+    kept = {r["doc_id"] for r in perplexity.judge(perplexity.measure(table, perplexity.fit(table))).where("kept").collect()}
+    assert len(kept & set(range(200))) >= 195
+    assert not kept - set(range(200))
+
+
 def test_quality_tells_junk_from_prose(spark):
     rng = random.Random(8)
     good = [prose(rng, rng.randint(30, 200)) for _ in range(300)]
