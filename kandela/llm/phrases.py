@@ -8,9 +8,12 @@ words, the words before a phrase's interval in the forward index extend it to th
 left, those in the backward index to the right, and both intervals move along.
 That enumerates every phrase up to the depth with its count.
 
-Counts of all shards are summed in Spark.  A shard sends its phrases in sorted
-blocks dealt by their first two words, so the shuffle carries about one word
-hash for each phrase and no task holds more than a block of each shard.
+Counts of all shards are summed in Spark.  A shard sends its phrases in blocks
+dealt by their first two words, so no task holds more than a block of each shard.
+A phrase is at most as frequent as its parts.  So pairs are counted first, and
+each further pass over the texts adds one word and leaves out phrases with a part
+that is too rare overall.  A bitmap of fixed size tells the frequent parts; if it
+fills up, it spares less work and loses no phrase.
 
 Words are told apart by 64-bit hashes.  Null texts have no words; a null
 language counts as ``und``.  An empty table gives no phrases.
@@ -27,13 +30,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kandela.llm.frames import beside, documents, stored
+from kandela.llm.frames import beside, documents, map_columns, stored
 from kandela.llm.words import Words, lower_ascii, mix, split_words, text_chunks, word_hashes
 
 PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
 SHARD_BYTES = 8 << 20
 #: Bytes of text for each block of phrases that one task sums.
 BLOCK_BYTES = 8 << 20
+#: Bits of the map of frequent phrases that every task gets.
+FILTER_BITS = 1 << 27
 UNKNOWN = "und"
 
 
@@ -75,8 +80,29 @@ def _extend(index: WordIndex, starts: np.ndarray, others: np.ndarray, counts: np
     return tuple(column[word > 0] for column in found)
 
 
-def shard_phrases(text: np.ndarray, depth: int) -> Iterator[Phrases]:
-    """All phrases of 1 to ``depth`` words, by length.  Id 0 ends every piece of ``text``."""
+def phrase_key(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for the word hashes of each phrase."""
+    key = words[0].view(np.uint64)
+    for word in words[1:]:
+        key = mix(key) + word.view(np.uint64)
+    return mix(key)
+
+
+def _frequent(phrases: Phrases, depth: int, hashes: np.ndarray, bits: np.ndarray) -> Phrases:
+    """The phrases that can occur often enough: they, or at full depth their parts, are in the map."""
+    size = len(phrases.words)
+    kept = np.ones(len(phrases.counts), dtype=bool)
+    for part in [phrases.words] if size < depth else [phrases.words[:-1], phrases.words[1:]]:
+        at = phrase_key([hashes[w - 1] for w in part]) % np.uint64(FILTER_BITS)
+        kept &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return Phrases([w[kept] for w in phrases.words], phrases.counts[kept], phrases.forward[kept], phrases.backward[kept])
+
+
+def shard_phrases(text: np.ndarray, depth: int, hashes: np.ndarray | None = None, bits: np.ndarray | None = None) -> Iterator[Phrases]:
+    """All phrases of 1 to ``depth`` words, by length.  Id 0 ends every piece of ``text``.
+
+    With ``bits``, a map of frequent phrases by the word ``hashes``, rare ones are left out.
+    """
     counts = np.bincount(text)
     starts = np.cumsum(counts) - counts
     found = Phrases([np.arange(1, len(counts))], counts[1:], starts[1:], starts[1:])
@@ -91,7 +117,9 @@ def shard_phrases(text: np.ndarray, depth: int) -> Iterator[Phrases]:
         else:
             phrase, word, counts, here, there = _extend(backward, found.backward, found.forward, found.counts)
             found = Phrases([*(w[phrase] for w in found.words), word], counts, there, here)
-        if not len(counts):
+        if bits is not None:
+            found = _frequent(found, depth, hashes, bits)
+        if not len(found.counts):
             return
         yield found
 
@@ -108,8 +136,11 @@ def _word_texts(words: Words, at: np.ndarray) -> list[str]:
     return [words.data[s:e].tobytes().decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())]
 
 
-def _shard_blocks(column: pa.Array, depth: int, blocks: int) -> Iterator[list[dict]]:
-    """The phrases of each shard of ``column`` and length, in blocks that hold words by place."""
+def _shard_blocks(column: pa.Array, depth: int, blocks: int, bits: np.ndarray | None) -> Iterator[list[dict]]:
+    """The phrases of each shard of ``column`` and length, in blocks that hold words by place.
+
+    With ``bits`` only those of ``depth`` words.
+    """
     ends, inside = _inside_pieces()
     for _, data, offsets in text_chunks(column, SHARD_BYTES):
         data = lower_ascii(data)
@@ -117,13 +148,15 @@ def _shard_blocks(column: pa.Array, depth: int, blocks: int) -> Iterator[list[di
         if not len(words.starts):
             continue
         hashes, sample, ids = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        piece = np.cumsum(ends[data])[words.starts] + words.texts()
+        piece = np.cumsum(ends[data], dtype=np.int32)[words.starts] + words.texts()
         at = np.arange(1, len(ids) + 1) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
         text = np.zeros(at[-1] + 2, np.int64)
         text[at] = ids + 1
-        for found in shard_phrases(text, depth):
+        for found in shard_phrases(text, depth, hashes, bits):
+            if bits is not None and len(found.words) < depth:
+                continue
             named = [hashes[w - 1] for w in found.words]
-            block = (mix(sum(w * np.uint64(2 * i + 1) for i, w in enumerate(named[:2]))) % np.uint64(blocks)).astype(np.int64)
+            block = (phrase_key(named[:2]) % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             bounds = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
             yield [{"size": len(named), "block": int(block[rows[0]]), "words": np.concatenate([w[rows] for w in named]).view(np.int64),
@@ -145,9 +178,7 @@ def _sum_block(least: int):
         rows = [words.values.to_numpy().reshape(size, -1) for words in block["words"]]
         words = np.concatenate(rows, axis=1)
         counts = np.concatenate([c.values.to_numpy() for c in block["counts"]])
-        key = words[0].view(np.uint64)
-        for w in words[1:]:
-            key = mix(key) + w.view(np.uint64)
+        key = phrase_key(list(words))
         order = np.argsort(key, kind="stable")
         first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
         sums = np.add.reduceat(counts[order], first)
@@ -171,26 +202,48 @@ def _sum_block(least: int):
     return add
 
 
-def phrase_counts(docs: DataFrame, depth: int = 3, least: int = 10) -> DataFrame:
-    """Per language every phrase of up to ``depth`` words that occurs ``least`` times.
-
-    ``words`` are word hashes; single words also have their ``text``.  Rows of
-    size 0 add up to all word occurrences of the language.
-    """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
-    blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-
+def _count(texts: DataFrame, depth: int, least: int, blocks: int, bits: np.ndarray | None = None) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique():
                 rows = batch.column(1).filter(pc.equal(langs, lang))
-                for found in _shard_blocks(rows, depth, blocks):
+                for found in _shard_blocks(rows, depth, blocks, bits):
                     yield pa.RecordBatch.from_pylist([{"lang": lang.as_py(), **block} for block in found], _BLOCKS)
 
     return texts.mapInArrow(count, _BLOCKS_DDL).groupBy("lang", "size", "block").applyInArrow(_sum_block(least), _COUNTS_DDL)
 
 
+def _frequent_bits(counts: DataFrame) -> np.ndarray:
+    """The map of the phrases in ``counts``; its size does not depend on them."""
+
+    def places(batch: pa.RecordBatch) -> pa.RecordBatch:
+        size = batch.column(0)[0].as_py()
+        at = phrase_key(list(batch.column(1).flatten().to_numpy().reshape(-1, size).T)) % np.uint64(FILTER_BITS)
+        return pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
+
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    for size in [r["size"] for r in counts.where("size > 1").select("size").distinct().collect()]:
+        found = map_columns(counts.where(F.col("size") == size).select("size", "words"), "at long, bits long", places)
+        found = found.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+        bits[found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def phrase_counts(docs: DataFrame, depth: int = 3, least: int = 10) -> DataFrame:
+    """Per language every phrase of up to ``depth`` words that occurs ``least`` times.
+
+    ``words`` are word hashes; single words also have their ``text``.  Rows of
+    size 0 add up to all word occurrences of the language.
+    """
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
+    blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    counts = stored(_count(texts, min(depth, 2), least, blocks), "phrases-counts")
+    for size in range(3, depth + 1):
+        counts = counts.unionByName(stored(_count(texts, size, least, blocks, _frequent_bits(counts)), "phrases-counts"))
+    return counts
+
+
 def _cut(counts: DataFrame, part: str, count: str) -> DataFrame:
     return counts.select("lang", F.col("words").alias(part), F.col("count").alias(count))
 
@@ -208,7 +261,7 @@ def collocations(docs: DataFrame, depth: int = 3, least: int = 10, top: int = 20
     squared count over the product of the parts' counts.  A phrase gives way to
     a longer one that contains it and has at least ``covered`` percent of its count.
     """
-    counts = stored(phrase_counts(docs, depth, least), "phrases-counts")
+    counts = phrase_counts(docs, depth, least)
     total = counts.where("size = 0").groupBy("lang").agg(F.sum("count").alias("n"))
     counts = counts.where("size > 0")
     phrases = counts.where("size > 1").select("lang", "size", "words", F.col("count").alias("a"))

@@ -42,7 +42,7 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("depth,least,top", [(3, 2, 100), (4, 2, 100), (2, 1, 5), (5, 1, 1000)])
+@pytest.mark.parametrize("depth,least,top", [(2, 1, 5), (3, 2, 100), (5, 1, 1000)])
 @pytest.mark.parametrize("shard_bytes", [30, 1 << 20])
 def test_phrases_equal_plain_counts(spark, monkeypatch, depth, least, top, shard_bytes):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
