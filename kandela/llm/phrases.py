@@ -34,7 +34,7 @@ from kandela.llm.frames import beside, documents, map_columns, stored
 from kandela.llm.words import Words, lower_ascii, mix, split_words, text_chunks, word_hashes
 
 PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Bytes of text for each block of phrases that one task sums.
 BLOCK_BYTES = 8 << 20
 #: Bits of the map of frequent phrases that every task gets.
