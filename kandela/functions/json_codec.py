@@ -89,8 +89,13 @@ def parse_trade_json(text: Column) -> Column:
     # Set in an array before a marker, only text that is one whole object leaves two elements with the marker last.
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":1}}]'))
     parsed = F.from_json(marked, f"array<struct<{_TYPED_COLUMNS}>>", _STRICT).cast(f"array<{_POSITIONAL_TYPE}>")
-    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1)).getField("marker") == 1)
-    return F.when(whole, F.get(parsed, F.lit(0)))
+
+    def record(p: Column) -> Column:
+        whole = (F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull() & (F.get(p, F.lit(1)).getField("marker") == 1)
+        return F.when(whole, F.get(p, F.lit(0)))
+
+    # As the argument of a function the parse is evaluated once, however often the function reads it.
+    return F.transform(F.array(parsed), record)[0]
 
 
 def decode_trade_json(text: Column, typed: Column | None = None) -> dict[str, Column]:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kandela.functions.times import MS_PER_MINUTE, millis_to_ts
 from kandela.streaming.candles import advance, start_batches, with_delivery
+from kandela.streaming.state import BatchState
 
 _CLOSES = "symbol string, start_ms long, close double"
 
@@ -22,14 +23,16 @@ def start_price_alerts(trades: DataFrame, out_path: str, checkpoint: str, least_
     compared with the one before it however long ago that was.  Candles without
     a finite close above 0 are skipped.  As with the final candles, alerts that
     the next delivery could still change are kept apart and written anew by
-    every micro-batch; :func:`read_price_alerts` reads both.
+    every micro-batch; :func:`read_price_alerts` reads both.  Rows that an earlier
+    delivery gets for a candle long closed change no alert.
     """
+    state = BatchState(f"{checkpoint}/candles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = advance(batch, batch_id, f"{checkpoint}/candles")
+        now = advance(batch, batch_id, state)
         end, close = F.try_add("start_ms", F.lit(MS_PER_MINUTE)), F.col("last.price")
-        closed = now.merged().where((end <= now.closing_ms) & (close > 0) & (close < float("inf"))).select(
+        closed = now.merged().where((end > now.reopened_ms) & (end <= now.closing_ms) & (close > 0) & (close < float("inf"))).select(
             "symbol", "start_ms", close.alias("close"), (end <= now.closed_ms).alias("settled"), F.lit(True).alias("fresh"))
         if batch_id:
             before = spark.read.schema(_CLOSES).parquet(f"{checkpoint}/closes/batch_id={batch_id - 1}")

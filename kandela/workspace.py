@@ -47,6 +47,23 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/kandela/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, found = hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder or file that the caller made in this run."""
+    files, found = hadoop_path(spark, path)
+    files.delete(found, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tools can open the same folder."""
     if path.startswith("file://"):

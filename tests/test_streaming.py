@@ -1,6 +1,7 @@
 """Lateness follows deliveries: not micro-batches, restarts or idle time."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from kandela.schema import TRADES_TABLE_SCHEMA
 from kandela.streaming.alerts import read_price_alerts, start_price_alerts
 from kandela.streaming.candles import read_final_candles, start_candle_revisions, start_final_candles, start_live_candles, with_delivery
 from kandela.streaming.late import start_late_trades
-from kandela.workspace import run_dir
+from kandela.workspace import local_path, run_dir
 
 NANOSECONDS, LEAST = 1682899200000000000, -(2**63)
 
@@ -95,3 +96,42 @@ def test_price_alerts_follow_the_settled_close(spark, legs):
             assert read_price_alerts(spark, f"{work}/alerts").count() == 0
     found = read_price_alerts(spark, f"{work}/alerts").orderBy("window_start").collect()
     assert [(r.window_start.minute, r.previous_start.minute, r.close, r.previous_close) for r in found] == [(3, 1, 110.5, 100.5), (6, 3, 50.0, 110.5)]
+
+
+# An earlier delivery gets another trade after its minute has closed.
+STRAGGLER = [(0, [60, 61]), (1, [600]), (2, [700]), (3, [800]), (2, [70])]
+
+
+@pytest.mark.parametrize("legs", [[0, 5], [0, 4, 5], [0, 1, 2, 3, 4, 5]])
+def test_a_straggler_completes_its_closed_candle(spark, legs):
+    work = run_dir(spark, "streaming-test")
+    store = CandleStore(f"{work}/store")
+    for first, stop in zip(legs, legs[1:]):
+        deliver(spark, f"{work}/trades", *STRAGGLER[first:stop])
+        for start in (
+            lambda t: start_live_candles(with_delivery(t), store, "live", f"{work}/c1"),
+            lambda t: start_final_candles(t, f"{work}/final", f"{work}/c2"),
+            lambda t: start_late_trades(t, f"{work}/late", f"{work}/c3"),
+        ):
+            start(stream_trade_files(spark, f"{work}/trades")).awaitTermination()
+    assert minutes(store.read(spark, "live")) == {1: 3, 10: 1, 11: 1, 13: 1}
+    assert minutes(read_final_candles(spark, f"{work}/final")) == {1: 3, 10: 1, 11: 1}
+    assert spark.read.parquet(f"{work}/late").count() == 0
+
+
+def test_a_stragglers_own_limit_holds(spark):
+    work = run_dir(spark, "streaming-test")
+    for deliveries in ([(0, [60]), (1, [600]), (2, [700]), (3, [800])], [(3, [70]), (2, [71])]):
+        deliver(spark, f"{work}/trades", *deliveries)
+        start_late_trades(stream_trade_files(spark, f"{work}/trades"), f"{work}/late", f"{work}/c").awaitTermination()
+    assert [(r.batch_no, r.time_ms) for r in spark.read.parquet(f"{work}/late").collect()] == [(3, 70_000)]
+
+
+def test_the_checkpoint_keeps_only_what_a_replay_needs(spark):
+    work = run_dir(spark, "streaming-test")
+    deliver(spark, f"{work}/trades", *[(n, [n * 600]) for n in range(8)])
+    trades = with_delivery(stream_trade_files(spark, f"{work}/trades", files_per_batch=1))
+    start_live_candles(trades, CandleStore(f"{work}/store"), "live", f"{work}/c").awaitTermination()
+    for name in ("seconds", "fresh", "open", "deliveries"):
+        kept = sorted(p.name for p in Path(local_path(f"{work}/c/candles/{name}")).iterdir())
+        assert kept == ["batch_id=6", "batch_id=7"]
