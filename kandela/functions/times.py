@@ -10,6 +10,8 @@ zone's own offset only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ ISO_INSTANT_PATTERN = (
 
 # Timestamps count microseconds in 64 bits.
 _MOST_MS = (2**63 - 1) // 1000
+_MOST_SHIFTED = 2**63 - 1 - 2 * MICROS_PER_DAY
+# Days of 0001-01-01 and 9999-12-31.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
 def interval_ms(interval: str) -> int:
@@ -62,6 +67,12 @@ def floor_to_ms(ms: Column, width_ms: int) -> Column:
     return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms)))
 
 
+def trade_date(ms: Column) -> Column:
+    """UTC date of epoch milliseconds; null outside years 1 to 9999."""
+    day = F.floor(ms / MS_PER_DAY)
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
+
+
 def millis_to_ts(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp, keeping the milliseconds; null beyond what a timestamp can hold."""
     return F.when(ms.between(-_MOST_MS, _MOST_MS), F.timestamp_millis(ms))
@@ -122,6 +133,11 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
 
 
+def _in_zone(convert: Callable[[Column, str], Column], ts: Column, tz: str) -> Column:
+    """``ts`` moved by the zone's offset; null within two days of what a timestamp can hold."""
+    return F.when(F.unix_micros(ts).between(-_MOST_SHIFTED, _MOST_SHIFTED), convert(ts, tz))
+
+
 def warsaw_day_bounds(ts: Column, tz: str = "Europe/Warsaw") -> tuple[Column, Column, Column]:
     """Local calendar day of an instant in ``tz``: (day, start, end).
 
@@ -129,21 +145,18 @@ def warsaw_day_bounds(ts: Column, tz: str = "Europe/Warsaw") -> tuple[Column, Co
     that day's local midnight and the next one, so a day with a clock change
     lasts 23 or 25 hours.
     """
-    local_micros = F.unix_micros(F.from_utc_timestamp(ts, tz))
-    day_num = F.floor(local_micros / F.lit(MICROS_PER_DAY)).cast("long")
-    return day_bounds_from_day_num(day_num, tz)
+    return day_bounds_from_day_num(local_day_num(ts, tz), tz)
 
 
 def day_bounds_from_day_num(day_num: Column, tz: str) -> tuple[Column, Column, Column]:
     """(date, start instant, end instant) of local day ``day_num`` in ``tz``."""
-    start = F.to_utc_timestamp(F.timestamp_micros(day_num * F.lit(MICROS_PER_DAY)), tz)
-    end = F.to_utc_timestamp(F.timestamp_micros((day_num + 1) * F.lit(MICROS_PER_DAY)), tz)
+    start, end = (_in_zone(F.to_utc_timestamp, F.timestamp_micros(F.try_multiply(day, F.lit(MICROS_PER_DAY))), tz) for day in (day_num, day_num + 1))
     return F.date_from_unix_date(day_num.cast("int")), start, end
 
 
 def local_day_num(ts: Column, tz: str) -> Column:
-    """Days since 1970-01-01 of the local calendar date of ``ts`` in ``tz``."""
-    local_micros = F.unix_micros(F.from_utc_timestamp(ts, tz))
+    """Days since 1970-01-01 of the local calendar date of ``ts`` in ``tz``; the UTC date at the ends of time."""
+    local_micros = F.unix_micros(F.coalesce(_in_zone(F.from_utc_timestamp, ts, tz), ts))
     return F.floor(local_micros / F.lit(MICROS_PER_DAY)).cast("long")
 
 

@@ -141,12 +141,13 @@ def finish_candles(df: DataFrame, keys: Sequence[str], start: Column, end: Colum
 
 
 def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = ("symbol",),
-            order: str = "time", precision: str = "second") -> DataFrame:
+            order: str = "time", precision: str = "second", keep_start: bool = False) -> DataFrame:
     """Candles over fixed, epoch-aligned buckets (``"1 minute"``, ``"1 hour"``...).
 
     Rows with a null ``time_ms`` join no candle; every other time counts.
     Buckets beyond what a timestamp can hold stay apart, with null bounds.
-    Empty buckets give no row.  Repeated rows count each time.
+    Empty buckets give no row.  Repeated rows count each time.  ``keep_start`` adds
+    ``start_ms``, the bucket's start in epoch milliseconds.
     """
     width = interval_ms(interval)
     keys = list(by)
@@ -157,7 +158,8 @@ def candles(trades: DataFrame, interval: str = "1 minute", by: Sequence[str] = (
     )
     start = millis_to_ts(F.col("_start_ms"))
     end = millis_to_ts(F.try_add(F.col("_start_ms"), F.lit(width)))
-    return finish_candles(agg, keys, start, end, precision=precision)
+    extra = [F.col("_start_ms").alias("start_ms")] if keep_start else []
+    return finish_candles(agg, keys, start, end, extra, precision)
 
 
 def calendar_day_candles(trades: DataFrame, tz: str = "Europe/Warsaw",

@@ -14,6 +14,11 @@ def close_to(a: Column, b: Column, rel_tol: float = 1e-9) -> Column:
     return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
 
 
+def _same(key: list[str], left: str, right: str) -> Column:
+    equal = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in key]
+    return equal[0] & equal[1]
+
+
 def candle_diff(live: DataFrame, batch: DataFrame, late: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Minutes where live and batch candles differ in trades or volume.
 
@@ -24,25 +29,25 @@ def candle_diff(live: DataFrame, batch: DataFrame, late: DataFrame, rel_tol: flo
     the minute.
     """
     key = ["symbol", "window_start"]
-    lv = live.select(*key, F.col("trades").alias("live_trades"), F.col("volume").alias("live_volume"),
-                     F.lit(True).alias("_l"))
-    bt = batch.select(*key, F.col("trades").alias("batch_trades"), F.col("volume").alias("batch_volume"),
-                      F.lit(True).alias("_b"))
+    # Windows beyond what a timestamp can hold have no start; those of an instrument are compared together.
+    lv = live.groupBy(*key).agg(F.sum("trades").alias("live_trades"), F.sum("volume").alias("live_volume"), F.lit(True).alias("_l"))
+    bt = batch.groupBy(*key).agg(F.sum("trades").alias("batch_trades"), F.sum("volume").alias("batch_volume"), F.lit(True).alias("_b"))
     late_counts = (
         late.where(F.col("time_ms").isNotNull())
         .groupBy("symbol", millis_to_ts(floor_to_ms(F.col("time_ms"), MS_PER_MINUTE)).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
-    both = lv.join(bt, key, "full_outer")
+    both = lv.alias("l").join(bt.alias("b"), _same(key, "l", "b"), "full_outer").select(
+        *[F.coalesce(f"l.{c}", f"b.{c}").alias(c) for c in key], "live_trades", "live_volume", "_l", "batch_trades", "batch_volume", "_b")
     lvol, bvol = F.col("live_volume"), F.col("batch_volume")
     differs = (
         F.col("_l").isNull() | F.col("_b").isNull()
         | ~F.col("live_trades").eqNullSafe(F.col("batch_trades")) | ~close_to(lvol, bvol, rel_tol)
     )
     return (
-        both.where(differs)
-        .join(late_counts, key, "left")
-        .select(*key, "live_trades", "batch_trades", "live_volume", "batch_volume",
+        both.where(differs).alias("d")
+        .join(late_counts.alias("n"), _same(key, "d", "n"), "left")
+        .select(*[f"d.{c}" for c in key], "live_trades", "batch_trades", "live_volume", "batch_volume",
                 F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
     )
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kandela.functions.times import MS_PER_DAY, MS_PER_HOUR, floor_to_ms
+from kandela.functions.times import MS_PER_HOUR, trade_date
 from kandela.operators.validate import rule_reason
 
 # Deliveries are numbered in hours from this instant (batch_no 0 starts here).
@@ -25,8 +25,8 @@ FEED_START = dt.datetime(2023, 10, 23, tzinfo=dt.timezone.utc)
 def feed_quality_daily(trades: DataFrame, feed_start: dt.datetime = FEED_START) -> DataFrame:
     start_ms = int(feed_start.timestamp() * 1000)
     delivered_ms = F.lit(start_ms) + F.col("batch_no").cast("long") * F.lit(MS_PER_HOUR)
-    delay_ms = delivered_ms - F.col("time_ms")
-    day = F.date_from_unix_date((floor_to_ms(F.col("time_ms"), MS_PER_DAY) / MS_PER_DAY).cast("int"))
+    delay_ms = F.try_subtract(delivered_ms, F.col("time_ms"))
+    day = trade_date(F.col("time_ms"))
     return (
         trades.groupBy("symbol", day.alias("day"))
         .agg(

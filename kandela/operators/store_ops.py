@@ -28,11 +28,15 @@ CANDLE_DOC_COLUMNS = [
 ]
 
 
-def doc_id(symbol: Column, window_start: Column) -> Column:
-    """Document id of a candle: ``<symbol>|<window start as ISO text>``."""
+def doc_id(symbol: Column, window_start: Column, start_ms: Column | None = None) -> Column:
+    """Document id of a candle: ``<symbol>|<window start as ISO text>``.
+
+    A window beyond what a timestamp can hold is named by its epoch milliseconds.
+    """
     from kandela.functions.times import iso_text
 
-    return F.concat_ws("|", symbol, iso_text(window_start))
+    start = iso_text(window_start)
+    return F.concat_ws("|", symbol, start if start_ms is None else F.coalesce(start, start_ms.cast("string")))
 
 
 def merge_candles(existing: DataFrame, fresh: DataFrame, keys: tuple[str, ...] = ("symbol", "window_start")) -> DataFrame:

@@ -39,14 +39,14 @@ def candle_indicators_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candle_documents(candles_df: DataFrame) -> DataFrame:
-    """Candles as store documents: ISO text times and a ``doc_id`` per (symbol, minute)."""
+    """Candles with ``start_ms`` as store documents: ISO text times and a ``doc_id`` per (symbol, minute)."""
     docs = with_iso_times(candles_df)
-    return docs.select(doc_id(F.col("symbol"), F.col("window_start")).alias("doc_id"), *CANDLE_DOC_COLUMNS)
+    return docs.select(doc_id(F.col("symbol"), F.col("window_start"), F.col("start_ms")).alias("doc_id"), *CANDLE_DOC_COLUMNS)
 
 
 def backfill(trades: DataFrame, store: CandleStore, index: str) -> None:
     """Write one-minute candles of ``trades`` into ``index`` as an upsert by (symbol, window_start)."""
-    store.write(candle_documents(candles(trades, "1 minute", by=["symbol"])), index)
+    store.write(candle_documents(candles(trades, "1 minute", by=["symbol"], keep_start=True)), index)
 
 
 def backfill_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kandela.operators.candles import candles
 from kandela.operators.charts import daily_buckets, in_range, minute_buckets, series
 from kandela.operators.compare import store_drift
 from kandela.operators.store_ops import compact_latest, duplicate_minutes, invalid_docs
+from kandela.sinks.tables import read_replaced, replace_table
 from kandela.sources.store import opened_near, scan_docs
 from kandela.sources.trades import read_table, read_trades
 from kandela.workspace import run_dir
@@ -56,14 +58,19 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series(chart_buckets(spark, tables_dir))
 
 
+def compact_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Put the latest documents of the revision log at ``path`` in its place."""
+    # With the schema given, an index named like a number stays text.
+    replace_table(compact_latest(read_replaced(spark, path, schema)), path, ["index_name"])
+
+
 def compact_candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest document per index, symbol and minute, rewritten in place of the log."""
-    compacted = compact_latest(candle_store_scan(spark, tables_dir))
+    """Take over the revision log and compact it to the latest document per index, symbol and minute."""
     path = f"{run_dir(spark, 'compact_candle_revisions')}/store"
-    compacted.write.mode("overwrite").partitionBy("index_name").parquet(path)
-    # With the schema given, an index named like a number stays text.
-    back = spark.read.schema(compacted.schema).parquet(path)
-    return back.select(*compacted.columns)
+    log = candle_store_scan(spark, tables_dir)
+    replace_table(log, path, ["index_name"])
+    compact_log(spark, path, log.schema)
+    return read_replaced(spark, path, log.schema).select(*log.columns)
 
 
 def duplicate_candle_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from kandela.operators.ranking import earliest
 from kandela.operators.quality import feed_quality_daily
 from kandela.operators.validate import with_reason
 from kandela.schema import TRADES_TABLE_COLUMNS
-from kandela.sinks.tables import write_table
+from kandela.sinks.tables import read_replaced, replace_table
 from kandela.sources.csv_lines import check_trade_lines, parse_trade_lines, split_checked, symbol_from_file_name
 from kandela.sources.trades import normalize_trades, read_table, read_trades, table_path
 from kandela.workspace import run_dir
@@ -29,11 +29,11 @@ ARCHIVE_SYMBOL = "ZORB-USDQ"
 def ingest_csv_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse export lines and write them once, valid and quarantined ones in folders of their own.
 
-    Returns the typed trades and the quarantined lines as read back.
+    The result replaces what ``path`` held.  Returns the typed trades and the quarantined lines as read back.
     """
     checked = check_trade_lines(lines).withColumn("line", F.when(~F.col("_valid"), F.col("line")))
-    checked.write.partitionBy("_valid").parquet(path)
-    return split_checked(lines.sparkSession.read.schema(checked.schema).parquet(path))
+    replace_table(checked, path, ["_valid"])
+    return split_checked(read_replaced(lines.sparkSession, path, checked.schema))
 
 
 def ingest_trade_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,10 +66,10 @@ def quarantine_bad_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "quarantine_bad_trades")
     tagged = with_reason(read_trades(spark, tables_dir))
-    valid_path = write_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/valid")
-    bad_path = write_table(tagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string"))
-    return valid.unionByName(spark.read.parquet(bad_path))
+    replace_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/valid")
+    replace_table(tagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    valid = read_replaced(spark, f"{out}/valid").withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(read_replaced(spark, f"{out}/quarantine"))
 
 
 def dedup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,4 +123,6 @@ def consolidate_trade_history(spark: SparkSession, tables_dir: str) -> DataFrame
         "archive": normalize_trade_archive(spark, tables_dir).withColumn("symbol", F.lit(ARCHIVE_SYMBOL)),
         "topic": decode(read_table(spark, tables_dir, "trade_messages")),
     })
-    return spark.read.parquet(write_table(history, f"{run_dir(spark, 'consolidate_trade_history')}/trades"))
+    path = f"{run_dir(spark, 'consolidate_trade_history')}/trades"
+    replace_table(history, path)
+    return read_replaced(spark, path)

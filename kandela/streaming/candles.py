@@ -155,7 +155,7 @@ def start_live_candles(trades: DataFrame, store: CandleStore, index: str, checkp
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         touched = advance(batch, batch_id, state).merged().where("touched")
-        store.write(candle_documents(_candles(touched)), index)
+        store.write(candle_documents(_candles(touched, "start_ms")), index)
 
     return start_batches(trades, upsert, checkpoint, trigger)
 

@@ -135,7 +135,7 @@ def test_calendar_buckets_units_and_min_count(spark):
 
 
 def test_csv_file_reader_and_dated_sink(spark, tmp_path):
-    from kandela.sinks.tables import write_trades
+    from kandela.sinks.tables import read_replaced, write_trades
     from kandela.sources.csv_lines import read_trade_csv_files
 
     f = tmp_path / "AADUSDQ-trades-2023-10.csv"
@@ -145,7 +145,7 @@ def test_csv_file_reader_and_dated_sink(spark, tmp_path):
     assert rows[1].price == 101.5 and rows[1].base_quantity is None
     out = str(tmp_path / "trades")
     write_trades(df, out)
-    back = spark.read.parquet(out)
+    back = read_replaced(spark, out)
     assert sorted(r.trade_date for r in back.collect()) == [dt.date(2023, 5, 1), dt.date(2023, 5, 2)]
     plan = back.where("trade_date = DATE'2023-05-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "trade_date" in plan

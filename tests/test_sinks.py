@@ -3,11 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kandela.operators.messages import encode, records_as_trades
+from kandela.plans.trades import ingest_csv_lines
 from kandela.sinks.store import CandleStore
+from kandela.sinks.tables import read_replaced, replace_table
 from kandela.sinks.topic import Topic
+from kandela.sinks.versions import FolderList
 from kandela.sources.store import read_store
 from kandela.workspace import run_dir
 
@@ -30,8 +34,74 @@ def test_store_segments_upsert_and_compact(spark):
     store.write(_docs(spark, [("a", "X", M0, 4.0, 3, "2023-05-01T00:00:05Z")]), "idx")
     current = {r.doc_id: r.open for r in store.read(spark, "idx").collect()}
     assert current == {"a": 4.0, "b": 2.0}
-    store.compact(spark, "idx", "idx-compact")
-    assert {r.doc_id: r.open for r in store.read(spark, "idx-compact").collect()} == current
+    store.compact(spark, "idx")
+    assert {r.doc_id: r.open for r in store.read(spark, "idx").collect()} == current
+    assert store.read_log(spark, "idx").count() == 2
+
+
+def test_compaction_keeps_writes_that_come_meanwhile(spark, monkeypatch):
+    store, other = (CandleStore(root) for root in [run_dir(spark, "store-test")] * 2)
+    for price in (1.0, 2.0):
+        store.write(_docs(spark, [("a", "X", M0, price, 1, None), (f"b{price}", "X", M0, price, 1, None)]), "idx")
+    write_segment = CandleStore._write_segment
+
+    def slow(self, docs, index, number):
+        monkeypatch.setattr(CandleStore, "_write_segment", write_segment)
+        name = write_segment(self, docs, index, number)
+        other.write(_docs(spark, [("a", "X", M0, 3.0, 1, None)]), "idx")
+        return name
+
+    monkeypatch.setattr(CandleStore, "_write_segment", slow)
+    store.compact(spark, "idx")
+    assert {r.doc_id: r.open for r in other.read(spark, "idx").collect()} == {"a": 3.0, "b1.0": 1.0, "b2.0": 2.0}
+
+
+def test_a_failed_compaction_or_write_changes_nothing(spark, monkeypatch):
+    store = CandleStore(run_dir(spark, "store-test"))
+    for price in (1.0, 2.0):
+        store.write(_docs(spark, [("a", "X", M0, price, 1, None)]), "idx")
+
+    def cut_off(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(FolderList, "change", cut_off)
+    for attempt in (lambda: store.compact(spark, "idx"), lambda: store.write(_docs(spark, [("a", "X", M0, 9.0, 1, None)]), "idx")):
+        with pytest.raises(RuntimeError):
+            attempt()
+    assert [r.open for r in store.read(spark, "idx").collect()] == [2.0]
+
+
+def test_reading_a_day_opens_only_its_folders(spark):
+    store = CandleStore(run_dir(spark, "store-test"))
+    for price in (1.0, 2.0):
+        store.write(_docs(spark, [(f"d{n}", "X", M0 + dt.timedelta(days=n), price, 1, None) for n in range(5)] + [("odd", "X", None, price, 1, None)]), "idx")
+    day = store.read(spark, "idx", [dt.date(2023, 5, 3)])
+    assert [(r.doc_id, r.open) for r in day.collect()] == [("d2", 2.0)]
+    assert "PartitionFilters: [isnotnull(window_day" in day._jdf.queryExecution().executedPlan().toString() or len(day.inputFiles()) == 2
+    assert store.read(spark, "idx").count() == 6
+
+
+def test_a_table_is_replaced_in_one_step(spark, monkeypatch):
+    path = f"{run_dir(spark, 'table-test')}/trades"
+    replace_table(spark.range(3), path)
+    replace_table(read_replaced(spark, path).where("id > 0"), path)
+    assert read_replaced(spark, path).count() == 2
+
+    def cut_off(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(FolderList, "change", cut_off)
+    with pytest.raises(RuntimeError):
+        replace_table(spark.range(9), path)
+    assert read_replaced(spark, path).count() == 2
+
+
+def test_ingest_again_replaces_the_trades(spark):
+    path = f"{run_dir(spark, 'table-test')}/ingested"
+    for count in (3, 2):
+        lines = spark.createDataFrame([("f", n, f"{n},1,1,1,5,true,true") for n in range(count)] + [("f", 9, "junk")], "file_name string, line_no long, line string")
+        trades, quarantine = ingest_csv_lines(lines, path)
+        assert (trades.count(), quarantine.count()) == (count, 1)
 
 
 def test_read_store_combines_indices_by_name(spark):

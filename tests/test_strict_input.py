@@ -3,9 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kandela.operators.candles import candles
+from kandela.operators.candles import calendar_day_candles, candles
+from kandela.operators.compare import candle_diff
 from kandela.operators.messages import with_decode_status
+from kandela.operators.quality import feed_quality_daily
+from kandela.plans.candles import backfill
+from kandela.schema import TRADES_TABLE_SCHEMA
+from kandela.sinks.store import CandleStore
+from kandela.sinks.tables import read_replaced, write_trades
 from kandela.sources.csv_lines import parse_trade_lines
+from kandela.workspace import run_dir
 
 GOOD = '{"trade_id":1,"price":2.5,"time_ms":3}'
 
@@ -34,3 +41,24 @@ def test_every_time_counts(spark):
     trades = spark.createDataFrame([(i, "X", 1.0, 1.0, t) for i, t in enumerate(times)], "trade_id long, symbol string, price double, quantity double, time_ms long")
     found = candles(trades).collect()
     assert len(found) == 4 and sum(r.trades for r in found) == 4 and sum(r.window_start is None for r in found) == 3
+
+
+# The least and greatest number, nanoseconds for milliseconds, and the first and last days a timestamp can hold.
+ODD_TIMES = [-(2**63), 2**63 - 1, 1682899200000000000, -(2**63) // 1000 + 1, (2**63 - 1) // 1000, 0, None]
+
+
+def test_odd_times_stop_no_job(spark):
+    rows = [(i, "X", 1.0, 1.0, 1.0, t, True, True, 0) for i, t in enumerate(ODD_TIMES)]
+    trades = spark.createDataFrame(rows, TRADES_TABLE_SCHEMA)
+    timed = len(ODD_TIMES) - 1
+    store, work = CandleStore(run_dir(spark, "odd-times")), run_dir(spark, "odd-times")
+    for _ in range(2):
+        backfill(trades, store, "idx")
+    docs = store.read(spark, "idx")
+    assert docs.count() == docs.select("doc_id").distinct().count() == candles(trades).count() == timed
+    assert candle_diff(docs, candles(trades), trades.limit(0)).count() == 0
+    # Python has no dates before year 1, so the days stay in Spark.
+    assert calendar_day_candles(trades).agg(F.sum("trades")).first()[0] == timed
+    assert sum(r.rows for r in feed_quality_daily(trades).collect()) == len(ODD_TIMES)
+    write_trades(trades, f"{work}/trades")
+    assert read_replaced(spark, f"{work}/trades").count() == len(ODD_TIMES)
