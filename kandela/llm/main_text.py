@@ -13,14 +13,16 @@ The text of elements that are more likely main text is joined in page order.
 White space within a block becomes one space, and blocks stand apart by an empty
 line.  Scripts, styles, comments in the markup and the page's head are never
 text.  A null or empty page has an empty text; unclosed elements end where a
-browser would end them.
+browser would end them, and elements nested deeper than ``DEEPEST`` become siblings,
+so reading takes time in proportion to the page's length.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,11 +33,13 @@ from pyspark.sql import functions as F
 from kandela.llm.frames import map_columns
 from kandela.llm.labelled_pages import LABELLED_PAGES
 
+#: The rest of a tag: a quote only quotes right after an equals sign.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 #: Elements without markup inside: whatever they hold, only their own end tag ends them.
 _RAW_TEXT = "|".join(
-    rf"""(?i:<{name}(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z))"""
+    rf"""(?i:<{name}(?=[\s/>]){_REST}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z))"""
     for name in ("script", "style", "title", "noscript", "iframe"))
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|{_RAW_TEXT}|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|{_RAW_TEXT}|<(/?)([a-zA-Z][^\s/>]*+)({_REST})>|<[!?][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|data-content)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 _UNSEEN = {"script", "style", "title", "noscript", "template", "iframe", "svg"}
@@ -51,6 +55,45 @@ _SIBLINGS = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
 }
 _LONG_TEXT = 80
+DEEPEST = 512
+
+
+class OpenElements:
+    """The open elements of a page, also by name, so that closing one does not walk over the others."""
+
+    ANY_BLOCK = "any block"
+
+    def __init__(self, root: int):
+        self.elements = [("", root)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    @property
+    def innermost(self) -> int:
+        return self.elements[-1][1]
+
+    @property
+    def parent(self) -> int:
+        """The element that a new one hangs on."""
+        return self.elements[min(len(self.elements), DEEPEST) - 1][1]
+
+    def _lists(self, name: str) -> list[list[int]]:
+        return [self.places[name], self.places[self.ANY_BLOCK]] if name in _BLOCKS else [self.places[name]]
+
+    def open(self, name: str, element: int) -> None:
+        for places in self._lists(name):
+            places.append(len(self.elements))
+        self.elements.append((name, element))
+
+    def _last(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places[name]), default=0)
+
+    def close(self, names: Iterable[str], barriers: Iterable[str] = ()) -> None:
+        """Close the innermost open element among ``names``, unless a barrier is open inside it."""
+        at = self._last(names)
+        if at and at >= self._last(barriers):
+            while len(self.elements) > at:
+                for places in self._lists(self.elements.pop()[0]):
+                    places.pop()
 
 
 @dataclass
@@ -79,7 +122,10 @@ class Forest:
 
     def add(self, page: str) -> None:
         """Read one page into the forest."""
-        stack = [("", self._open(-1, ("", "")))]
+        # No tag begins after the last '>', but a comment can.
+        last = page.rfind(">") + 1
+        page = page[:last] + page[last:].partition("<!--")[0].replace("<", "&lt;")
+        inside = OpenElements(self._open(-1, ("", "")))
         self.blocks += 1
         at, skip = 0, ""
         for token in _TOKEN.finditer(page):
@@ -88,36 +134,26 @@ class Forest:
                 if token[1] and name == skip:
                     at, skip = token.end(), ""
                 continue
-            self._text(stack[-1][1], page[at:token.start()])
+            self._text(inside.innermost, page[at:token.start()])
             at = token.end()
             if not name:
                 continue
             if name in _BLOCKS:
                 self.blocks += 1
             if token[1]:
-                _close(stack, {name}, set() if name in _BLOCKS else _BLOCKS)
+                inside.close((name,), () if name in _BLOCKS else (inside.ANY_BLOCK,))
             elif name in _UNSEEN:
                 skip = "" if token[3].endswith("/") else name
             elif name in _VOID:
-                self._text(stack[-1][1], " ")
+                self._text(inside.innermost, " ")
             else:
                 if name in _BLOCKS:
-                    _close(stack, {"p"}, _BLOCKS - {"p"})
+                    inside.close(("p",), (inside.ANY_BLOCK,))
                 if name in _SIBLINGS:
-                    _close(stack, *_SIBLINGS[name])
-                stack.append((name, self._open(stack[-1][1], (name, token[3]))))
+                    inside.close(*_SIBLINGS[name])
+                inside.open(name, self._open(inside.parent, (name, token[3])))
         if not skip:
-            self._text(stack[-1][1], page[at:])
-
-
-def _close(stack: list[tuple[str, int]], names: set[str], barriers: set[str]) -> None:
-    """Close the innermost open element among ``names``, unless a barrier is open inside it."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i][0] in names:
-            del stack[i:]
-            return
-        if stack[i][0] in barriers:
-            return
+            self._text(inside.innermost, page[at:])
 
 
 def _attributes(text: str) -> dict[str, str]:

@@ -16,8 +16,8 @@ by one aggregate beforehand, so a large group of copies adds one member to the
 later steps.
 
 Null texts have no words.  Texts shorter than a window stay whole.  Rows with an
-equal id count as one document and none of them removes words from another;
-rows without an id neither remove nor lose words.
+equal id remove no words from one another, and each loses only its own repeated
+ones.  Rows without an id neither remove nor lose words.
 """
 
 from __future__ import annotations
@@ -33,6 +33,12 @@ from kandela.llm.frames import beside, documents, map_columns, stored
 from kandela.llm.words import Words, sliding_min, spaced_words, split_words, text_chunks, window_hashes, word_hashes
 
 ANCHOR_WORDS = 12
+#: Ids may repeat with another text, so a hash of the text tells rows apart as well.
+ROW = ["doc_id", "text_key"]
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
 
 def _window_anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
@@ -62,17 +68,17 @@ def _outline(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 wholes.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 anchors.append(np.unique(_window_anchors(own, window, anchor)))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(wholes, pa.binary()),
-             _lists(np.concatenate(anchors), [len(a) for a in anchors])], ["doc_id", "n_words", "whole", "anchors"])
+            [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(wholes, pa.binary()),
+             _lists(np.concatenate(anchors), [len(a) for a in anchors])], [*ROW, "n_words", "whole", "anchors"])
 
-    return map_columns(docs.select("doc_id", "text"), "doc_id long, n_words long, whole binary, anchors array<long>", outline)
+    return map_columns(docs, "doc_id long, text_key long, n_words long, whole binary, anchors array<long>", outline)
 
 
 def _windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """The hashes and starts of the windows whose anchor is among the row's ``shared`` ones."""
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shared = batch.column(2)
+        shared = batch.column(3)
         rows, hashes_out, starts_out = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for row, data, offsets in text_chunks(batch.column(1)):
             words = split_words(data, offsets, spaced_words())
@@ -84,30 +90,30 @@ def _windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 rows.append(np.full(len(starts), i))
                 hashes_out.append(window_hashes(own, window)[starts])
                 starts_out.append(starts)
-        ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+        own = [batch.column(c).take(pa.array(np.concatenate(rows))) for c in (0, 2)]
         return pa.RecordBatch.from_arrays(
-            [ids, _signed(np.concatenate(hashes_out)), pa.array(np.concatenate(starts_out).astype(np.int32))],
-            ["doc_id", "hash", "start"])
+            [*own, _signed(np.concatenate(hashes_out)), pa.array(np.concatenate(starts_out).astype(np.int32))], [*ROW, "hash", "start"])
 
-    return map_columns(docs.select("doc_id", "text", "shared"), "doc_id long, hash long, start int", windows)
+    return map_columns(docs.select("doc_id", "text", "text_key", "shared"), "doc_id long, text_key long, hash long, start int", windows)
 
 
 def repeated_windows(docs: DataFrame, window: int = 50, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """Per document with words to remove: ``whole`` if all go, else the ``starts`` of repeated windows."""
+    """Per row with words to remove: ``whole_text`` if all go, else the ``starts`` of repeated windows."""
+    docs = _rows(docs)
     outline = stored(_outline(docs, window, anchor).where("doc_id is not null and n_words >= %d" % window), "passages-outline")
     firsts = stored(outline.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .where("first < last"), "passages-copies")
     outline = outline.join(beside(firsts, 80), "whole", "left")
-    copies = outline.where("doc_id > first").select("doc_id", F.lit(True).alias("whole_text"), F.lit(None).cast("array<int>").alias("starts"))
+    copies = outline.where("doc_id > first").select(*ROW, F.lit(True).alias("whole_text"), F.lit(None).cast("array<int>").alias("starts"))
 
-    anchors = stored(outline.where("first is null or doc_id = first").select("doc_id", F.explode("anchors").alias("at")), "passages-anchors")
+    anchors = stored(outline.where("first is null or doc_id = first").select(*ROW, F.explode("anchors").alias("at")), "passages-anchors")
     held = anchors.groupBy("at").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("at")
-    shared = stored(anchors.join(held, "at").groupBy("doc_id").agg(F.collect_set("at").alias("shared")), "passages-shared")
+    shared = stored(anchors.join(held, "at").groupBy(*ROW).agg(F.collect_set("at").alias("shared")), "passages-shared")
 
-    found = stored(_windows(docs.select("doc_id", "text").join(beside(shared, 500), "doc_id"), window, anchor), "passages-windows")
+    found = stored(_windows(docs.join(beside(shared, 500), ROW), window, anchor), "passages-windows")
     earliest = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "low")
-    parts = found.join(earliest, "hash").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    return stored(parts.select("doc_id", F.lit(False).alias("whole_text"), "starts").unionByName(copies.distinct()), "passages-repeated")
+    parts = found.join(earliest, "hash").where("doc_id > low").groupBy(*ROW).agg(F.collect_set("start").alias("starts"))
+    return stored(parts.select(*ROW, F.lit(False).alias("whole_text"), "starts").unionByName(copies.distinct()), "passages-repeated")
 
 
 def removal_intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -133,7 +139,7 @@ def _kept(words: Words, text: int, intervals: list[tuple[int, int]]) -> bytes:
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, its remaining words joined by one space."""
     repeated = repeated_windows(docs, window)
-    rows = docs.select("doc_id", "text").join(beside(repeated, 500), "doc_id", "left")
+    rows = _rows(docs).join(beside(repeated, 500), ROW, "left")
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         whole, starts = batch.column(2).to_pylist(), batch.column(3)

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -65,6 +66,15 @@ def test_repeated_passages(docs, texts):
     assert by_id(repeated_passages.without_repeats(docs), "n_words", "n_removed", "kept") == expected
 
 
+def test_repeated_passages_of_rows_with_one_id(spark):
+    shared, own, other = (" ".join(f"{name}{i}" for i in range(60)) for name in "sot")
+    rows = [(1, shared), (2, f"{own} {shared}"), (2, "three words only"), (2, other), (2, other), (None, shared), (3, None), (3, shared)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, 60, 0, shared), (2, 120, 60, own), (2, 3, 0, "three words only"), (2, 60, 0, other), (2, 60, 0, other),
+                (None, 60, 0, shared), (3, 0, 0, ""), (3, 60, 60, "")]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_near_duplicates(docs, texts):
     sets, parent = {}, {}
     for i, t in texts:
@@ -204,6 +214,21 @@ def test_text_after_scripts_is_kept(raw):
     assert main_text.extract([page], main_text.train(LABELLED_PAGES), {}) == ["Title\n\nFirst line\n\nSecond line"]
 
 
+@pytest.mark.parametrize("tag", ['<div class="a"">', '<div title=5">', '<p style=color:red">', "<p title='>' lang=x>", "<br/ =>", '<a href=/x/">'])
+def test_stray_quotes_end_with_their_tag(tag):
+    page = f"<html><body><article><h1>Title</h1>{tag}First line<p>Second line</article></body></html>"
+    text = main_text.extract([page], main_text.train(LABELLED_PAGES), {})[0]
+    assert "".join(text.split()) == "TitleFirstlineSecondline"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b>", "<b><p>", "<div><i>", '<a b="', "<li>x"])
+def test_unclosed_tags_take_linear_time(piece):
+    model = main_text.train(LABELLED_PAGES)
+    begin = time.perf_counter()
+    main_text.extract([f"<p>Text</p>{piece * (1_000_000 // len(piece))}"], model, {})
+    assert time.perf_counter() - begin < 60
+
+
 def test_messages_give_exact_marginals():
     import itertools
 
