@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kandela.operators.candles import calendar_day_candles, candles, with_iso_times
 from kandela.operators.indicators import closes, indicators
+from kandela.operators.profile import volume_profile
 from kandela.operators.store_ops import CANDLE_DOC_COLUMNS, doc_id, merge_candles
+from kandela.operators.ticker import ticker
 from kandela.sinks.store import CandleStore
 from kandela.sources.trades import read_table, read_trades
 from kandela.workspace import run_dir
@@ -38,6 +40,16 @@ def candle_indicators_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators(closes(read_trades(spark, tables_dir), "1 hour"))
 
 
+def ticker_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each instrument's past 24 hours at every full hour, with the top gainers."""
+    return ticker(read_trades(spark, tables_dir))
+
+
+def volume_profile_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume bought and sold at each of 24 price levels of a day."""
+    return volume_profile(read_trades(spark, tables_dir))
+
+
 def candle_documents(candles_df: DataFrame) -> DataFrame:
     """Candles with ``start_ms`` as store documents: ISO text times and a ``doc_id`` per (symbol, minute)."""
     docs = with_iso_times(candles_df)

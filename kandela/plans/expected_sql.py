@@ -345,3 +345,18 @@ WHERE d.index_name IS NULL OR e.index_name IS NULL
    OR (d.open, d.high, d.low, d.close) IS DISTINCT FROM (e.open, e.high, e.low, e.close)
    OR (d.volume IS NULL) <> (e.volume IS NULL)
    OR abs(d.volume - e.volume) > 1e-9 * greatest(abs(d.volume), abs(e.volume))"""
+
+
+# Every full hour's view of the 24 hours before it.
+TICKER_SQL = f"""
+WITH t AS (SELECT *, time_ms - {_pmod('time_ms', 3_600_000)} AS h FROM trades
+           WHERE time_ms BETWEEN -62135596800000 AND 253402300799999
+             AND isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity > 0),
+d AS (SELECT symbol, h + k * 3600000 AS as_of_ms, first(price ORDER BY time_ms, trade_id NULLS LAST, price) AS open_price,
+             last(price ORDER BY time_ms, trade_id NULLS LAST, price) AS last_price, max(price) AS high, min(price) AS low,
+             sum(quantity) AS volume, sum(price * quantity) AS turnover, count(*) AS trades
+      FROM t, range(1, 25) r(k) GROUP BY ALL)
+SELECT symbol, {_ts("as_of_ms")} AS as_of, open_price, last_price, 100 * (last_price - open_price) / open_price AS change_pct,
+       high, low, volume, turnover, turnover / volume AS avg_price, trades,
+       rank() OVER (PARTITION BY as_of_ms ORDER BY 100 * (last_price - open_price) / open_price DESC) AS gain_rank
+FROM d"""

@@ -35,6 +35,7 @@ CASES = [
     ("topic_candles_1m", M.topic_candles_1m, R.TOPIC_CANDLES_SQL),
     ("price_spikes", T.price_spikes, R.PRICE_SPIKES_SQL),
     ("taker_orders", T.taker_orders, R.TAKER_ORDERS_SQL),
+    ("ticker_24h", C.ticker_24h, R.TICKER_SQL),
     ("candle_indicators_1h", C.candle_indicators_1h, R.INDICATORS_SQL),
 ]
 
