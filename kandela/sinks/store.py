@@ -52,7 +52,9 @@ class CandleStore:
     def _write_segment(self, docs: DataFrame, index: str, number: int) -> str:
         name = f"segment={number}"
         day = F.unix_date(trade_date(F.unix_millis("window_start")))
-        docs.withColumn("window_day", day).write.partitionBy("window_day").parquet(f"{self.index_path(index)}/{name}")
+        # Few files for each day; Spark splits a day that is too large for one.
+        dated = docs.withColumn("window_day", day).hint("rebalance", F.col("window_day"))
+        dated.write.partitionBy("window_day").parquet(f"{self.index_path(index)}/{name}")
         return name
 
     def write(self, docs: DataFrame, index: str) -> None:
