@@ -24,7 +24,11 @@ the smallest hashes of their union on average; that they share fewer than
 
 Words are white-space separated, with A-Z lower-cased.  A text of fewer than five
 words has one shingle, the whole sequence.  Null and blank texts have none and
-are linked with nothing, nor are rows without an id.
+are linked with nothing.
+
+Links hold between texts, so rows that share an id are each compared by their own
+text.  Where groups are reported by id, an id joins the groups of all its texts.
+Rows without an id belong to the group of their text, too.
 """
 
 from __future__ import annotations
@@ -68,23 +72,37 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
 
 
+def _keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Id and text hash of each row, which tell it from rows with another id or text, beside ``columns``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), *columns)
+
+
+def _rows_of(keys: DataFrame, row_id: Column, text_key: Column) -> Column:
+    """Whether a row is one that ``keys`` (``of_id``, ``of_text``) names."""
+    return row_id.eqNullSafe(keys["of_id"]) & (text_key == keys["of_text"])
+
+
 def _outline(docs: DataFrame) -> DataFrame:
-    """Per row: the number of shingles, a hash of the whole set, and the sketch."""
+    """Per row: a hash of the text, the number of shingles, a hash of the whole set, and the sketch."""
 
     def outline(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = shingle_sets(batch.column(1))
+        sets = shingle_sets(batch.column(2))
         keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), _lists([s[:SKETCH] for s in sets])],
-                                          ["doc_id", "n_shingles", "set_key", "sketch"])
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), _lists([s[:SKETCH] for s in sets])],
+                                          ["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
+
+    return map_columns(_keyed(docs, "text"), "doc_id long, text_key long, n_shingles long, set_key binary, sketch array<long>", outline)
 
-    return map_columns(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, n_shingles long, set_key binary, sketch array<long>", outline)
 
+def _whole_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All shingles of each member, read from the row that stands for it."""
 
-def _whole_sets(docs: DataFrame) -> DataFrame:
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column(0), _lists(shingle_sets(batch.column(1)))], ["member", "shingles"])
 
-    return map_columns(docs.select(F.col("doc_id").cast("long"), "text"), "member long, shingles array<long>", read)
+    rows = _keyed(docs, "text")
+    rows = rows.join(members, _rows_of(members, rows["doc_id"], rows["text_key"])).select("member", "text")
+    return map_columns(rows, "member long, shingles array<long>", read).dropDuplicates(["member"])
 
 
 def _needed(n: Column, most: int | None = None) -> Column:
@@ -165,21 +183,21 @@ def _similar_members(members: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach."""
+def _similar_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The outline of every row, the members with the first row of each, and links that connect similar members."""
     outline = stored(_outline(docs), "duplicates-outline")
-    first = F.min("doc_id").alias("member")
-    same = stored(outline.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(first), "duplicates-sets")
-    members = outline.join(same, "set_key").where("doc_id = member").dropDuplicates(["member"])
-    tokens = members.select("member", "n_shingles", F.explode("sketch").alias("token"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    same = outline.where("n_shingles > 0").groupBy("set_key").agg(first, F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    same = stored(same.withColumn("member", F.monotonically_increasing_id()), "duplicates-sets")
+    tokens = same.select("member", "n_shingles", F.explode("sketch").alias("token"))
     held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = stored(tokens.join(held, "token"), "duplicates-shared")
     enough = F.col("count") >= _needed(F.col("n_shingles"), SHARED)
     wanted = stored(shared.groupBy("member", "n_shingles").agg(F.count(F.lit(1)).alias("count"), F.sum(F.log("held")).alias("typical"))
                     .where(enough).select("member", "typical"), "duplicates-wanted")
     one = beside(wanted, 60)
-    sets = docs.join(one.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(_whole_sets(sets).dropDuplicates(["member"]), "duplicates-shingles")
+    rows = same.join(one, "member").select("member", F.col("first.doc_id").alias("of_id"), F.col("first.text_key").alias("of_text"))
+    sets = stored(_whole_sets(docs, beside(stored(rows, "duplicates-rows"), 80)), "duplicates-shingles")
 
     candidates = shared.join(one, "member")
     leaders = candidates.groupBy("token").agg(F.max_by("member", F.struct("typical", -F.col("member"))).alias("leader"))
@@ -189,18 +207,51 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_confirmed(near.select(F.col("leader").alias("a"), F.col("member").alias("b")), sets), "duplicates-links")
     linked = components(links, "a", "b").withColumnRenamed("node", "member")
     more = stored(_across_components(sets, groups, linked), "duplicates-links")
-    reached = components(links.unionAll(more), "a", "b")
+    return outline.drop("sketch"), same.select("set_key", "member", "first"), links.unionAll(more)
 
-    result = outline.select("doc_id", "n_shingles", "set_key").join(same, "set_key", "left")
-    result = result.join(reached, F.col("member") == F.col("node"), "left")
-    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "member"))
-    return result.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(own, F.col("doc_id"))).alias("component_id"))
+
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``set_key``, ``member`` and the ``least`` row of the group that ``links`` put it in."""
+    reached = components(links, "a", "b")
+    placed = members.join(reached, F.col("member") == F.col("node"), "left").withColumn("group", F.coalesce("component", "member"))
+    least = placed.groupBy("group").agg(F.min("first").alias("least"))
+    return placed.select("set_key", "member", "group").join(least, "group").select("set_key", "member", "least")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach."""
+    outline, members, links = _similar_texts(docs)
+    held = outline.where("doc_id is not null").join(members.select("set_key", "member"), "set_key").select("doc_id", "member")
+    several = held.groupBy("doc_id").agg(F.min("member").alias("a"), F.max("member").alias("last")).where("a < last").select("doc_id", "a")
+    of_one_id = held.join(beside(stored(several, "duplicates-ids"), 50), "doc_id").select("a", F.col("member").alias("b"))
+    groups = _grouped(members, links.unionAll(of_one_id)).select("set_key", F.col("least.doc_id").alias("least_id"))
+    result = outline.join(groups, "set_key", "left")
+    return result.select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the least id."""
-    dropped = stored(near_duplicates(docs).where("component_id != doc_id").select("doc_id"), "duplicates-dropped")
-    return docs.join(beside(dropped, 50), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of similar texts: that with the least id.
+
+    Rows without an id come last.  Of rows that agree in id and text one stays.
+    Null and blank texts belong to no group and all stay.
+    """
+    outline, members, links = _similar_texts(docs)
+    groups = _grouped(members, links).select("set_key", "least")
+    rows = outline.groupBy("doc_id", "text_key", "set_key").count().join(groups, "set_key")
+    chosen = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key"))
+    rows = stored(rows.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "count", chosen.alias("chosen"))
+                  .where("count > 1 or not chosen"), "duplicates-dropped")
+    others, repeated = (beside(rows.where(which).select("of_id", "of_text"), 60) for which in ("not chosen", "chosen"))
+
+    def matching(kept: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return kept.join(keys, _rows_of(keys, kept["doc_id"], kept["text_key"]), how)
+
+    # Packed, so that no column of the documents can clash with the keys.
+    kept = matching(_keyed(docs, F.struct(*docs.columns).alias("document")), others, "left_anti")
+    if not repeated.isEmpty():
+        once = matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text_key"])
+        kept = matching(kept, repeated, "left_anti").unionAll(once)
+    return kept.select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

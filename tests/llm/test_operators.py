@@ -97,6 +97,24 @@ def test_near_duplicates(docs, texts):
     assert {r[0] for r in kept.select("doc_id").collect()} == {root(i) for i in sets}
 
 
+def test_near_duplicates_of_rows_with_one_id_or_none(spark):
+    rng = random.Random(12)
+    a, b, c, alone = (prose(rng, 200) for _ in range(4))
+    close = lambda text: text.replace(".", " more.")
+    rows = [(5, a, "1"), (5, b, "2"), (7, close(b), "3"), (2, close(a), "4"), (2, close(a), "5"), (None, c, "6"), (None, c, "7"), (None, close(c), "8"),
+            (9, None, "9"), (9, alone, "10"), (None, close(alone), "11"), (5, "", "12"), (None, None, "13")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, of_id string")
+    found = Counter((r["doc_id"], r["n_shingles"] > 0, r["component_id"]) for r in near_duplicates.near_duplicates(table).collect())
+    assert found == Counter([(5, True, 2), (5, True, 2), (7, True, 2), (2, True, 2), (2, True, 2), (None, True, None), (None, True, None), (None, True, None),
+                             (9, False, 9), (9, True, 9), (None, True, 9), (5, False, 5), (None, False, None)])
+    kept = near_duplicates.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    left = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    of_c = [t for i, t in left if i is None and t]
+    assert len(of_c) == 1 and of_c[0] in (c, close(c))
+    assert left == Counter([(2, close(a)), (5, b), (None, of_c[0]), (9, None), (9, alone), (5, ""), (None, None)])
+
+
 @pytest.mark.parametrize("group_words", [2_000_000, 5])
 def test_benchmark_search(spark, docs, texts, group_words):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
