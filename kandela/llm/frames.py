@@ -45,6 +45,19 @@ def map_columns(frame: DataFrame, schema: str, function: Callable[[pa.RecordBatc
     return frame.mapInArrow(each, schema)
 
 
+def hash_sample(frame: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` of the distinct ``key`` values, one row for each, picked by a hash of the first.
+
+    No task sorts the table: the share of the hashes to keep follows from the
+    estimated number of distinct keys.  A table with fewer is kept whole.
+    """
+    draw = F.xxhash64(key[0])
+    distinct = frame.agg(F.approx_count_distinct(F.xxhash64(*key), 0.02)).first()[0]
+    if distinct > rows:
+        frame = frame.where(draw < F.lit(int(2**64 * (rows / distinct)) - 2**63))
+    return frame.dropDuplicates(list(key))
+
+
 def in_order(frame: DataFrame, *order: str) -> DataFrame:
     """``frame`` range-partitioned and sorted by ``order``, kept in the checkpoint folder."""
     shared_dir(frame.sparkSession)

@@ -4,7 +4,9 @@ Two words are alike if they share subsequences of three characters, and each
 shared one counts less the wider it is spread: the gap-weighted subsequence
 kernel.  An insult therefore stays recognisable with letters put in between,
 left out or replaced by digits, and in inflected forms.  A word's edges count as
-characters.
+characters.  White space between single letters is skipped, so letters set apart
+are read as a word.  Words of more than ``PIECE`` characters, as in text without
+spaces, are read in overlapping pieces, each scored like a word.
 
 The support vector machine works on Nystroem features: a word's kernel with a
 set of landmark words.  Because the kernel's subsequences span at most five
@@ -29,13 +31,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kandela.llm.frames import documents, map_columns, stored
+from kandela.llm.frames import documents, hash_sample, map_columns, stored
 from kandela.llm.words import WHITE_SPACE, text_chunks
 
 _EDGE, _DROPPED = 0, 255
 _SPREADS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 _DECAY = 0.7
 _SIZE = 1 << 15
+PIECE = 16
+_STEP = 4
 #: Digits and signs written for letters.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
@@ -66,6 +70,10 @@ def encode(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     text_edge[bounds] = True
     double = edges & np.concatenate([[False], edges[:-1]]) & ~text_edge[kept]
     kept = kept[~double]
+    edges, ends = codes[kept] == _EDGE, text_edge[kept]
+    spaced = np.zeros(len(kept), dtype=bool)
+    spaced[2:-2] = edges[:-4] & ~edges[1:-3] & edges[2:-2] & ~ends[2:-2] & ~edges[3:-1] & edges[4:]
+    kept = kept[~spaced]
     return codes[kept], np.searchsorted(kept, bounds)
 
 
@@ -85,28 +93,33 @@ def subsequences(codes: np.ndarray):
 
 def _norms() -> np.ndarray:
     """Length of a word's feature vector by its number of characters and edges."""
-    lengths = np.arange(66)
+    lengths = np.arange(PIECE + 6)
     return np.sqrt(np.maximum(sum(np.maximum(lengths - b, 0) * _DECAY ** (2 * b + 2) for _, b in _SPREADS), 1e-3))
 
 
 _NORMS = _norms()
 
 
-def word_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges before each word, and the word's normalised kernel score."""
+def word_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word or piece of a long word begins and ends, and its normalised kernel score."""
     value = np.zeros(len(codes), np.float32)
     for index, inside, decay in subsequences(codes):
         value[:len(index)] += np.where(inside, weights[index], 0) * np.float32(decay)
     edges = np.flatnonzero(codes == _EDGE)
     if not len(edges):
-        return edges, value[:0]
-    lengths = np.diff(edges, append=len(codes)) + 1
-    return edges, np.add.reduceat(value, edges) / _NORMS[np.minimum(lengths, len(_NORMS) - 1)]
+        return edges, edges, value[:0]
+    lengths = np.diff(edges, append=len(codes))
+    pieces = 1 + np.maximum(0, -(-(lengths - PIECE) // _STEP))
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = np.repeat(edges, pieces) + number * _STEP
+    ends = np.minimum(begins + PIECE, np.repeat(edges + lengths, pieces))
+    sums = np.concatenate([[0], np.cumsum(value, dtype=np.float64)])
+    return begins, ends, ((sums[ends] - sums[begins]) / _NORMS[ends - begins + 1]).astype(np.float32)
 
 
-def _text_scores(edges: np.ndarray, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _text_scores(begins: np.ndarray, ends: np.ndarray, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The greatest word score of each text."""
-    return np.maximum.reduceat(scores, np.searchsorted(edges, bounds[:-1])) if len(bounds) > 1 else scores[:0]
+    return np.maximum.reduceat(scores, np.searchsorted(begins, bounds[:-1])) if len(bounds) > 1 else scores[:0]
 
 
 @dataclass
@@ -159,15 +172,13 @@ def _suspects(labelled: DataFrame, weights: np.ndarray, most: int = 2):
         words, labels, ranks, scored = [], [], [], []
         for row, data, offsets in text_chunks(batch.column(0)):
             codes, bounds = encode(data, offsets)
-            edges, scores = word_scores(codes, weights)
-            first = np.searchsorted(edges, bounds)
+            begins, ends, scores = word_scores(codes, weights)
+            first = np.searchsorted(begins, bounds)
             for i in range(len(offsets) - 1):
                 own = scores[first[i]:first[i + 1]]
                 best = np.argsort(-own, kind="stable")[:most]
                 for rank, at in enumerate([*best, (len(own) * 7919 + 13) % max(len(own), 1)]):
-                    begin = edges[first[i] + at]
-                    stop = edges[first[i] + at + 1] + 1
-                    words.append(codes[begin:stop][:40].tobytes())
+                    words.append(codes[begins[first[i] + at]:ends[first[i] + at] + 1].tobytes())
                     labels.append(int(toxic[row + i]))
                     ranks.append(rank)
                     scored.append(float(own[at]))
@@ -224,9 +235,9 @@ def _calibrate(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit(labelled: DataFrame, sample_rows: int = 20_000, landmarks: int = 256, rounds: int = 2) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` rows of ``text`` and ``toxic`` (0 or 1), picked by a hash of the text."""
+    """Fit on about ``sample_rows`` different rows of ``text`` and ``toxic`` (0 or 1), picked by a hash of the text."""
     rows = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = stored(rows.orderBy(F.xxhash64("text"), "toxic").limit(sample_rows), "toxicity-sample").repartition(16)
+    sample = stored(hash_sample(rows, sample_rows, "text", "toxic"), "toxicity-sample").repartition(16)
     classes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(classes) < 2:
         share = min(max(float(sum(k * n for k, n in classes.items())) / max(sum(classes.values()), 1), 0.01), 0.99)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kandela.llm.frames import documents, map_columns, stored
+from kandela.llm.frames import documents, hash_sample, map_columns, stored
 from kandela.llm.words import (
     Words, mix, repeated, spaced_words, split_words, sums_by_text, text_chunks, whole_windows, window_hashes, word_hashes,
 )
@@ -179,6 +179,8 @@ def _fit_scorer(buckets: np.ndarray, shares: np.ndarray, rows: np.ndarray, good:
 
 
 def fit(docs: DataFrame, sample_rows: int = 20_000) -> QualityModel:
+    """Labels from the votes on all texts; the scorer learns from about ``sample_rows`` different texts."""
+
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         votes, buckets, shares, sizes = [], [], [], []
         for _, data, offsets in text_chunks(batch.column(0)):
@@ -197,7 +199,7 @@ def fit(docs: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     rows = docs.select("text", F.xxhash64("text").alias("pick"))
     described = stored(map_columns(rows, "votes long, pick long, buckets array<int>, shares array<float>", describe).where("votes >= 0"), "quality-profiles")
     labels = estimate_labels({r["votes"]: r["count"] for r in described.groupBy("votes").count().collect()})
-    sample = described.orderBy("pick", "votes").limit(sample_rows).toArrow()
+    sample = hash_sample(described, sample_rows, "pick").orderBy("pick").toArrow()
     if not sample.num_rows:
         return QualityModel(np.zeros(BUCKETS), 0.0)
     good = np.array([labels[v] for v in sample["votes"].to_pylist()])

@@ -154,6 +154,27 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert direct.to_dict() == placed.groupby("shard").size().to_dict()
 
 
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(3)
+    rows = [prose(rng, rng.randint(5, 30)) for _ in range(2_000)]
+    share = sum(len(t.encode()) + 1 for t in rows) / 4
+    for part in (0.5, 0.3, 0.3, 0.1, 0.02):
+        text = prose(rng, 20)
+        rows += [text] * int(part * share / len(text.encode()))
+    rng.shuffle(rows)
+    placed = sharding.shard_listing(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 5).toPandas()
+    assert sorted(placed["doc_id"]) == list(range(len(rows)))
+    assert placed.groupby("text_crc32")["shard"].nunique().max() == 1
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 5 and sizes.max() - sizes.min() < 0.03 * sizes.mean()
+    for _, shard in placed.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+
+
+def test_large_groups_go_to_the_emptiest_shard():
+    assert sharding.deal_groups({1: 50, 2: 60, 3: 40, 4: 101, 5: 55}, 2, 100) == ({2: 0, 5: 1, 3: 1}, [40, 5])
+
+
 def test_mixture_meets_weights(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), "large" if i < 900 else ("middle" if i < 1_000 else None)) for i in range(1_040)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -324,17 +345,20 @@ def test_toxicity_tolerates_changed_insults(spark):
             words.insert(rng.randrange(len(words)), rng.choice(["grobnik", "grobniks", "fleznak", "fleznaks"]))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    unseen = ["you grob.nik", "a gr0bnik he is", "flezxnak", "FLEZNAKING", prose(rng, 50), "kara loven", "", None]
+    unseen = ["you grob.nik", "a gr0bnik he is", "flezxnak", "FLEZNAKING", "a g r o b n i k", "".join(prose(rng, 60).split()) + "grobnik" + "".join(prose(rng, 60).split()),
+              prose(rng, 50), "kara loven", "".join(prose(rng, 60).split()), "", None]
     table = spark.createDataFrame(list(enumerate(unseen)), "doc_id long, text string")
     found = [s for _, s in sorted(toxicity.score(table, model).collect())]
-    assert min(found[:4]) >= 0.5 > max(found[4:])
+    assert min(found[:6]) >= 0.5 > max(found[6:]), found
 
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
-    assert ((rows["score"] >= 0.5) == (rows["toxic"] == 1)).mean() > 0.9
+    found = rows["score"] >= 0.5
+    assert found[rows["toxic"] == 1].mean() >= 0.85
+    assert found[rows["toxic"] == 0].mean() <= 0.05
 
 
 def test_empty_tables(spark):
