@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -306,10 +307,27 @@ def test_smoothed_probabilities_sum_to_one():
     import numpy as np
 
     rng = np.random.default_rng(3)
-    codes, n = np.unique(rng.zipf(1.3, 5_000) % 64**4, return_counts=True)
+    codes, n = np.unique(rng.zipf(1.3, 5_000) % 256**4, return_counts=True)
     model = perplexity.smooth(codes.astype(np.uint32), n)
-    for history in (int(codes[0]) >> 6, int(codes[-1]) >> 6, 77):
-        assert np.exp(model.log_probabilities((history * 64 + np.arange(64)).astype(np.uint32))).sum() == pytest.approx(1, abs=1e-3)
+    for history in (int(codes[0]) >> 8, int(codes[-1]) >> 8, 77):
+        assert np.exp(model.log_probabilities((history * 256 + np.arange(256)).astype(np.uint32))).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_models_learn_from_every_sound_document(spark):
+    rng = random.Random(9)
+    # Each text has a year of its own, which only it can teach.
+    table = spark.createDataFrame([("en", f"{prose(rng, 120)} {1000 + 7 * i} {prose(rng, 120)}") for i in range(60)], "lang string, text string")
+    known = perplexity.fit(table)["en"].seen[3]
+    runs = [int.from_bytes(str(1000 + 7 * i).encode(), "big") for i in range(60)]
+    assert np.isfinite(known.find(np.array(runs, np.uint32))).sum() >= 57
+
+
+def test_letters_beyond_ascii_are_told_apart(spark):
+    rng = random.Random(10)
+    usual = [prose(rng, 100).replace("a", "\u0105").replace("e", "\u0119") for _ in range(60)]
+    table = spark.createDataFrame([(i, "pl", t) for i, t in enumerate([*usual, usual[0].replace("\u0105", "\u0117").replace("\u0119", "\u0101")])], "doc_id long, lang string, text string")
+    found = by_id(perplexity.measure(table, perplexity.fit(table)), "log_perplexity")
+    assert found[60][0] > 1.2 * max(found[i][0] for i in range(60))
 
 
 def test_partly_senseless_texts_are_rejected(spark):
