@@ -10,12 +10,18 @@ keys share a partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: What the open files of one task buffer together.
+_BUFFER_BYTES = 128 << 20
+
 
 @dataclass
 class Topic:
@@ -39,21 +45,37 @@ class Topic:
         part = F.pmod(F.hash(F.col("key")), F.lit(self.partitions)).alias("partition_id")
         return records.select(F.lit(self.name).alias("topic"), part, "key", "value")
 
+    @contextmanager
+    def _open_partitions(self, spark: SparkSession) -> Iterator[dict[str, str]]:
+        """Writes keep a file open for each partition; gives their options.
+
+        Otherwise every task would first sort its records by partition, which
+        holds all of them in memory.
+        """
+        before = spark.conf.get(_OPEN_FILES)
+        spark.conf.set(_OPEN_FILES, str(self.partitions))
+        try:
+            yield {"parquet.block.size": str(max(_BUFFER_BYTES // self.partitions, 1 << 20))}
+        finally:
+            spark.conf.set(_OPEN_FILES, before)
+
     def write_batch(self, records: DataFrame) -> None:
         """Publish ``records`` (``key``, ``value``) in one distributed write."""
         if self.fmt == "kafka":
             records.select("key", "value").write.format("kafka").options(**self._broker_options()).save()
             return
-        self._records(records).write.mode("append").partitionBy("partition_id").parquet(self.path)
+        with self._open_partitions(records.sparkSession) as options:
+            self._records(records).write.mode("append").options(**options).partitionBy("partition_id").parquet(self.path)
 
     def write_batch_once(self, records: DataFrame, batch_id: int) -> None:
         """Publish one micro-batch; on a folder topic a retry replaces the batch."""
         if self.fmt == "kafka":
             self.write_batch(records)
             return
-        self._records(records).write.mode("overwrite").partitionBy("partition_id").parquet(
-            f"{self.path}/batch_id={batch_id}"
-        )
+        with self._open_partitions(records.sparkSession) as options:
+            self._records(records).write.mode("overwrite").options(**options).partitionBy("partition_id").parquet(
+                f"{self.path}/batch_id={batch_id}"
+            )
 
     def write_stream(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Publish a stream of records; progress is kept in ``checkpoint``."""

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kandela.operators.messages import encode, records_as_trades
@@ -116,6 +117,18 @@ def test_read_store_combines_indices_by_name(spark):
     assert out["live"].open_ts == dt.datetime(2023, 5, 1, 0, 0, 5) and out["live"].window_start == M0
 
 
+def test_topic_writes_keep_all_partitions_open(spark, monkeypatch):
+    # With fewer open files than partitions, each task would sort all its records first.
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(int(spark.conf.get(setting))), write(self, *a, **b))[1])
+    records = spark.createDataFrame([(f"K{i}", f"{i}") for i in range(40)], "key string, value string")
+    topic = Topic("t", path=os.path.join(run_dir(spark, "open-test"), "topic"), partitions=4)
+    topic.write_batch(records)
+    topic.write_batch_once(records, 0)
+    assert seen == [4, 4] and spark.conf.get(setting) == before
+
+
 def test_topic_batch_retry_replaces_its_records(spark):
     trades = spark.createDataFrame(
         [(1, "A", 1.0, 1.0, None, 5, True, True), (2, "B", 2.0, 1.0, None, 6, None, True)],
